@@ -15,7 +15,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, Row):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted(((k, _norm(x)) for k, x in v.asDict().items()), key=repr))
     if isinstance(v, dict):
         return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
