@@ -1,8 +1,8 @@
-"""The origin catalog as an append-only set of Parquet folders.
+"""Append-only tables: a base snapshot plus one Parquet folder per commit.
 
-The catalog is its base snapshot(s) plus one folder per committed append.
-Appends never rewrite existing rows; a folder appears only when Spark
-commits the write job, so a stopped run leaves no partial rows.
+Appends never rewrite existing rows. A folder becomes visible only when
+Spark commits the write job (hidden ``_temporary`` folders are ignored on
+read), so a stopped run leaves no partial rows behind.
 """
 
 from __future__ import annotations
@@ -10,29 +10,45 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sluice import schemas
 from sluice.sources import files
 
 
-class OriginCatalog:
-    def __init__(self, spark: SparkSession, base_paths: list[str], append_dir: str):
+class AppendOnlyTable:
+    def __init__(self, spark: SparkSession, schema: T.StructType, base_paths: list[str], append_dir: str):
         self.spark = spark
+        self.schema = schema
         self.base_paths = list(base_paths)
         self.append_dir = append_dir.rstrip("/")
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ORIGINS)
+        reader = self.spark.read.schema(self.schema)
         out = reader.parquet(*self.base_paths) if self.base_paths else \
-            self.spark.createDataFrame([], schemas.ORIGINS)
+            self.spark.createDataFrame([], self.schema)
         if files.exists(self.append_dir):
-            appended = (self.spark.read.schema(schemas.ORIGINS)
+            appended = (self.spark.read.schema(self.schema)
                         .option("recursiveFileLookup", "true").parquet(self.append_dir))
             out = out.unionByName(appended)
         return out
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> str:
-        """Commit ``rows`` (origins layout) as a new append folder; return its path."""
+        """Commit ``rows`` as a new append folder and return its path."""
         folder = f"{self.append_dir}/part-{batch_id or uuid.uuid4().hex}"
-        rows.select(*schemas.ORIGINS.fieldNames()).write.mode("errorifexists").parquet(folder)
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(folder)
         return folder
+
+
+class OriginCatalog(AppendOnlyTable):
+    """The origin catalog in the ``origins`` layout."""
+
+    def __init__(self, spark: SparkSession, base_paths: list[str], append_dir: str):
+        super().__init__(spark, schemas.ORIGINS, base_paths, append_dir)
+
+
+class JurisdictionTable(AppendOnlyTable):
+    """The jurisdiction hierarchy in the ``jurisdictions`` layout."""
+
+    def __init__(self, spark: SparkSession, base_paths: list[str], append_dir: str):
+        super().__init__(spark, schemas.JURISDICTIONS, base_paths, append_dir)
