@@ -28,7 +28,7 @@ def scan_rows(upload: DataFrame) -> DataFrame:
         "parent", "name", "isdir", "size", "modification", "listed_at",
         F.when(~F.col("isdir"), sha256_hex(content)).alias("sha256"),
         F.when(~F.col("isdir"), F.octet_length(content)).cast("bigint").alias("content_len"),
-        F.when(~F.col("isdir") & content.isNotNull(), magic_type(content)).alias("magic"),
+        F.when(~F.col("isdir"), magic_type(content)).alias("magic"),
     )
 
 
