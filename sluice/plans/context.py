@@ -18,14 +18,17 @@ class IntakeContext:
     Every attribute is a lazy DataFrame; nothing runs until an action.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str = ops.DEFAULT_ROOT):
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str = ops.DEFAULT_ROOT,
+                 upload: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.root = root
+        self._upload = upload
 
     @cached_property
     def upload(self) -> DataFrame:
-        return self.tables.upload_tree
+        """All listing rows; the tables folder's ``upload_tree`` unless one was given."""
+        return self._upload if self._upload is not None else self.tables.upload_tree
 
     @cached_property
     def listing(self) -> DataFrame:
