@@ -1,8 +1,9 @@
 """Intake: from the current listing to validated, numbered, hashed files.
 
-Joins between derived DataFrames are left to the planner: AQE measures the
-real shuffle sizes and turns a join into a broadcast only when a side is
-small. Only direct reads of bounded tables are broadcast after a row check.
+Joins are left to the planner: a side is broadcast only when Spark's size
+check passes (the file statistics against ``autoBroadcastJoinThreshold`` at
+planning time, or the measured shuffle size under AQE); otherwise the join
+shuffles. The large listing is joined only against small folder tables.
 
 Layout of the upload area::
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.columns import (ER01, ER03, ER04, HASHTYPE_BIN, RESERVED_NAMES,
                                       file_ext, is_allowed_ext, path_join)
-from sluice.functions.skew import checked_broadcast, dense_index
+from sluice.functions.skew import dense_index
 from sluice.sources.manifests import single_digests
 
 DEFAULT_ROOT = "/home"
@@ -68,8 +69,7 @@ def jurisdiction_folders(listing: DataFrame, user_roots: DataFrame,
     """Directories directly under a user root named exactly after a known label."""
     dirs = listing.filter(F.col("isdir")).select("parent", "name", "path")
     roots = user_roots.select("username", F.col("user_root").alias("parent"))
-    labels = checked_broadcast(jurisdiction_labels(jurisdictions)
-                               .withColumnRenamed("isolabel_ext", "name"))
+    labels = jurisdiction_labels(jurisdictions).withColumnRenamed("isolabel_ext", "name")
     return (dirs.join(roots, "parent").join(labels, "name")
             .select("username", F.col("name").alias("jurisdiction_label"), "jurisdiction_osmid",
                     F.col("path").alias("jurisdiction_path")))
@@ -90,27 +90,35 @@ INVENTORY_COLUMNS = ("username", "jurisdiction_label", "jurisdiction_osmid", "pa
                      "fpath", "fname", "isdir", "size", "modification")
 
 
+def pack_containers(listing: DataFrame, packs: DataFrame) -> DataFrame:
+    """Folders whose entries are inventoried: each pack folder (``ctype = 'std'``,
+    files only) and each directory directly inside it (``ctype`` = its name,
+    files and directories). Small: one row per pack or content-type folder."""
+    pack_cols = ["username", "jurisdiction_label", "jurisdiction_osmid", "pack_id"]
+    level1 = packs.select(*pack_cols, F.col("pack_path").alias("parent"), F.lit("std").alias("ctype"),
+                          F.lit(True).alias("_files_only"))
+    subdirs = (listing.filter(F.col("isdir")).select("parent", "name", "path")
+               .join(packs.select(*pack_cols, F.col("pack_path").alias("parent")), "parent")
+               .select(*pack_cols, F.col("path").alias("parent"), F.col("name").alias("ctype"),
+                       F.lit(False).alias("_files_only")))
+    return level1.unionByName(subdirs)
+
+
 def inventory_files(listing: DataFrame, packs: DataFrame, extra_cols=("sha256", "content_len", "magic")) -> DataFrame:
     """Each pack's files (``ctype = 'std'``) and every entry one folder down
     (``ctype`` = that folder's name), minus the reserved names.
 
-    ``extra_cols`` carries per-file digest facts of the listing along; Catalyst
-    drops them when a query does not use them.
+    The listing is joined once, on its parent path, against the small table
+    of pack and content-type folders. ``extra_cols`` carries per-file digest
+    facts of the listing along; Catalyst drops them when a query does not
+    use them.
     """
-    pack_cols = ["username", "jurisdiction_label", "jurisdiction_osmid", "pack_id", "pack_path"]
-    entry_cols = ["isdir", "size", "modification", *extra_cols]
-    p = packs.select(*pack_cols).withColumnRenamed("pack_path", "parent")
-    level1 = listing.join(p, "parent")
-    direct = level1.filter(~F.col("isdir")).select(
-        *pack_cols[:-1], F.lit("std").alias("ctype"), F.col("parent").alias("fpath"),
-        F.col("name").alias("fname"), *entry_cols)
-    subdirs = level1.filter(F.col("isdir")).select(
-        *pack_cols[:-1], F.col("name").alias("ctype"), F.col("path").alias("parent"))
-    nested = listing.join(subdirs, "parent").select(
-        *pack_cols[:-1], "ctype", F.col("parent").alias("fpath"), F.col("name").alias("fname"),
-        *entry_cols)
-    return (direct.unionByName(nested)
-            .filter(~F.col("fname").isin(*RESERVED_NAMES)))
+    containers = pack_containers(listing, packs)
+    entries = listing.filter(~F.col("name").isin(*RESERVED_NAMES)).join(containers, "parent")
+    return (entries.filter(~(F.col("_files_only") & F.col("isdir")))
+            .select("username", "jurisdiction_label", "jurisdiction_osmid", "pack_id", "ctype",
+                    F.col("parent").alias("fpath"), F.col("name").alias("fname"),
+                    "isdir", "size", "modification", *extra_cols))
 
 
 def classify_extensions(files: DataFrame) -> DataFrame:
