@@ -178,3 +178,32 @@ SELECT pack_id, CAST(i + 1 AS INTEGER) AS pos,
             ELSE json_extract_string(dflt, '$.pack_version') END AS pack_version,
        coalesce(json_keys(descriptor, '$.layers'), []::VARCHAR[]) AS layers_keys
 FROM f"""
+
+DESCRIPTOR_VS_TREE_CHECK_SQL = "WITH " + INVENTORY + r""",
+elems AS (SELECT * FROM (""" + FLATTEN_PACK_DESCRIPTORS_SQL + r""")),
+cands AS (SELECT pack_id, fname AS file, content_len AS csize, sha256 AS csha FROM inventory WHERE NOT isdir),
+judged AS (
+  SELECT e.pack_id, e.pos, e.file,
+         count(c.csha) AS n,
+         coalesce(bool_or(c.csha IS NOT NULL AND (e.size IS NULL OR c.csize = e.size)
+                          AND (e.sha256 IS NULL OR lower(e.sha256) = c.csha)), false) AS any_ok,
+         coalesce(bool_or(c.csha IS NOT NULL AND (e.size IS NULL OR c.csize = e.size)), false) AS any_size
+  FROM elems e LEFT JOIN cands c ON c.pack_id = e.pack_id AND c.file = e.file
+  GROUP BY e.pack_id, e.pos, e.file
+)
+SELECT pack_id, pos, file,
+       CASE WHEN n = 0 THEN 'missing' WHEN any_ok THEN 'ok' WHEN NOT any_size THEN 'size_mismatch'
+            ELSE 'digest_mismatch' END AS status
+FROM judged
+UNION ALL
+SELECT pack_id, NULL, NULL, 'bad_descriptor' FROM pack_descriptors
+WHERE NOT (json_valid(descriptor) AND json_type(descriptor) = 'OBJECT')"""
+
+# Exact counts the approximate distinct-content report is measured against.
+EXACT_DISTINCT_CONTENTS_BY_COUNTRY_SQL = "WITH " + INVENTORY + r"""
+SELECT substr(jurisdiction_label, 1, 2) AS country, struct_pack(n := count(*), d := count(DISTINCT sha256))
+FROM inventory WHERE NOT isdir AND content_len > 0 GROUP BY 1"""
+
+# Every file size per lower-cased extension, for checking approximate quantiles.
+SIZES_BY_EXT_SQL = "WITH " + INVENTORY + r"""
+SELECT lower(ext), size FROM classified WHERE NOT isdir"""

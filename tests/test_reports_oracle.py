@@ -3,7 +3,7 @@
 import pytest
 
 from sluice.plans import reports, reports_sql as sql
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duck_rows
 
 CASES = {
     "verify_checksums": sql.VERIFY_CHECKSUMS_SQL,
@@ -23,6 +23,7 @@ CASES = {
     "files_changed_after_acceptance": sql.FILES_CHANGED_AFTER_ACCEPTANCE_SQL,
     "folder_layout_audit": sql.FOLDER_LAYOUT_AUDIT_SQL,
     "flatten_pack_descriptors": sql.FLATTEN_PACK_DESCRIPTORS_SQL,
+    "descriptor_vs_tree_check": sql.DESCRIPTOR_VS_TREE_CHECK_SQL,
 }
 
 
@@ -34,3 +35,28 @@ def test_matches_reference_sql_mid(spark, sf_mid, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_odd(spark, odd, name):
     assert_same_rows(getattr(reports, name)(spark, odd), odd, CASES[name])
+
+
+def test_approx_distinct_within_five_percent(spark, sf_mid):
+    exact = {c: (dict(v)["n"], dict(v)["d"]) for c, v in duck_rows(sf_mid, sql.EXACT_DISTINCT_CONTENTS_BY_COUNTRY_SQL)}
+    rows = reports.approx_distinct_contents_by_country(spark, sf_mid).collect()
+    assert {r.country for r in rows} == set(exact)
+    for r in rows:
+        n_files, n_distinct = exact[r.country]
+        assert r.n_files == n_files
+        assert abs(r.approx_distinct - n_distinct) <= 0.05 * n_distinct
+
+
+def test_approx_quantiles_within_rank_bounds(spark, sf_mid):
+    sizes = {}
+    for ext, size in duck_rows(sf_mid, sql.SIZES_BY_EXT_SQL):
+        sizes.setdefault(ext, []).append(size)
+    rows = reports.approx_size_quantiles_by_ext(spark, sf_mid).collect()
+    assert {r.ext for r in rows} == set(sizes)
+    for r in rows:
+        group = sizes[r.ext]
+        n = len(group)
+        assert r.n_files == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            below = sum(1 for s in group if s <= v)
+            assert (q - 0.01) * n <= below <= (q + 0.01) * n + 1, (r.ext, q, v, below, n)
