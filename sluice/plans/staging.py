@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import path_join
-from sluice.functions.skew import checked_broadcast
 from sluice.operators import archives as arc
 from sluice.operators import catalog as cat
 from sluice.plans.context import IntakeContext
@@ -24,7 +23,7 @@ def inventoried_zips(ctx: IntakeContext) -> DataFrame:
     """Inventoried zip files (extension ``zip`` in any case) with their bytes."""
     zips = (ctx.classified.filter(~F.col("isdir") & (F.lower("ext") == "zip"))
             .select("fpath", "fname", "ctype", path_join("fpath", "fname").alias("path")))
-    return lst.fetch_content(ctx.upload, zips, F.lower(F.col("name")).endswith(".zip"))
+    return lst.fetch_content(ctx.upload, zips, F.lower(F.col("name")).endswith(".zip"), ctx.listing)
 
 
 def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,10 +58,9 @@ def eligible_origins(origins: DataFrame) -> DataFrame:
 
 def origin_archives(upload: DataFrame, eligible: DataFrame) -> DataFrame:
     """Eligible origins with ``exists`` and, for existing files, their current bytes."""
-    listing = lst.current_listing(upload).filter(~F.col("isdir")).select("path", F.lit(True).alias("exists"))
-    names = checked_broadcast(eligible.select(F.col("fname").alias("name")).distinct())
-    candidates = upload.join(names, "name", "left_semi")
-    with_bytes = lst.fetch_content(candidates, eligible.select("origin_id", "path"))
+    current = lst.current_listing(upload)
+    listing = current.filter(~F.col("isdir")).select("path", F.lit(True).alias("exists"))
+    with_bytes = lst.fetch_content(upload, eligible.select("origin_id", "path"), listing=current)
     return (eligible.join(listing, "path", "left")
             .join(with_bytes.select("origin_id", "content"), "origin_id", "left")
             .withColumn("exists", F.coalesce("exists", F.lit(False))))

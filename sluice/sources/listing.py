@@ -1,5 +1,10 @@
 """The current listing of the upload area.
 
+Byte-reading operators fetch bytes by the physical id of the winning row
+(``_metadata.file_path`` and ``_metadata.row_index`` of the Parquet scan):
+the few wanted ids are broadcast after a size check and matched in the scan
+itself, so file bytes are not shuffled and exact copies cannot double up.
+
 ``upload_tree`` holds every scan of the upload folders: a path may be listed
 again later with changed bytes, and some rows repeat exactly. The current
 listing keeps, per path, the row with the greatest ``listed_at``.
@@ -12,6 +17,7 @@ Catalyst prunes the digest when a query does not use it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,21 +26,42 @@ from sluice.functions.columns import magic_type, path_join, sha256_hex
 LISTING_COLUMNS = ("path", "parent", "name", "isdir", "size", "modification", "listed_at")
 
 
+ROW_ID = ("_file", "_row")
+# Largest number of wanted rows whose ids are broadcast to the scan.
+MAX_BROADCAST_IDS = 5_000_000
+
+
+def with_row_ids(upload: DataFrame) -> DataFrame | None:
+    """The upload rows with their physical id, or None when they do not come
+    straight from a file scan."""
+    try:
+        return upload.select("*", F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+
+
 def scan_rows(upload: DataFrame) -> DataFrame:
     """Every listing row with its path and per-row digest facts (no bytes)."""
     content = F.col("content")
-    return upload.select(
+    ided = with_row_ids(upload)
+    ids = [F.col(c) for c in ROW_ID] if ided is not None else [F.lit(None).cast("string").alias("_file"),
+                                                               F.lit(None).cast("bigint").alias("_row")]
+    source = ided if ided is not None else upload
+    return source.select(
         path_join("parent", "name").alias("path"),
         "parent", "name", "isdir", "size", "modification", "listed_at",
         F.when(~F.col("isdir"), sha256_hex(content)).alias("sha256"),
         F.when(~F.col("isdir"), F.octet_length(content)).cast("bigint").alias("content_len"),
         F.when(~F.col("isdir"), magic_type(content)).alias("magic"),
+        *ids,
     )
 
 
 def _latest(rows: DataFrame) -> DataFrame:
     """Keep the row with the greatest ``listed_at`` per path (copies are equal)."""
-    w = Window.partitionBy("path").orderBy(F.col("listed_at").desc())
+    order = [F.col("listed_at").desc()] + [F.col(c) for c in ROW_ID if c in rows.columns]
+    w = Window.partitionBy("path").orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -62,12 +89,25 @@ def current_with_content(upload: DataFrame, name_filter: Column) -> DataFrame:
     return _latest(rows)
 
 
-def fetch_content(upload: DataFrame, wanted: DataFrame, name_filter: Column | None = None) -> DataFrame:
+def fetch_content(upload: DataFrame, wanted: DataFrame, name_filter: Column | None = None,
+                  listing: DataFrame | None = None) -> DataFrame:
     """Attach the current bytes to ``wanted`` rows keyed by ``path``.
 
-    ``name_filter`` (a predicate on the upload's ``name``) narrows the scan
-    before the join so that only candidate bytes are shuffled.
+    With file-backed listing rows, the wanted rows are matched to the
+    physical id of each path's current row, checkpointed, and - when at most
+    ``MAX_BROADCAST_IDS`` - broadcast into the scan, so no bytes are
+    shuffled; larger sets use a shuffle join on the id. Otherwise the latest
+    row is picked among rows passing ``name_filter`` (a predicate on the
+    upload's ``name`` that narrows the bytes shuffled).
     """
+    from sluice.functions.skew import checked_broadcast
     pred = name_filter if name_filter is not None else F.lit(True)
+    ided = with_row_ids(upload)
+    if ided is not None:
+        current = listing if listing is not None and "_file" in listing.columns else current_listing(upload)
+        keys = (wanted.join(current.filter(~F.col("isdir")).select("path", *ROW_ID), "path")
+                .filter(F.col("_file").isNotNull()).checkpoint(eager=True))
+        rows = ided.filter(pred & ~F.col("isdir")).select(*ROW_ID, "content")
+        return rows.join(checked_broadcast(keys, MAX_BROADCAST_IDS), list(ROW_ID)).drop(*ROW_ID)
     latest = current_with_content(upload, pred & ~F.col("isdir")).select("path", "content")
     return wanted.join(latest, "path", "inner")
