@@ -104,7 +104,10 @@ def pack_containers(listing: DataFrame, packs: DataFrame) -> DataFrame:
     return level1.unionByName(subdirs)
 
 
-def inventory_files(listing: DataFrame, packs: DataFrame, extra_cols=("sha256", "content_len", "magic")) -> DataFrame:
+DIGEST_COLUMNS = ("sha256", "content_len", "magic")
+
+
+def inventory_files(listing: DataFrame, packs: DataFrame, extra_cols=()) -> DataFrame:
     """Each pack's files (``ctype = 'std'``) and every entry one folder down
     (``ctype`` = that folder's name), minus the reserved names.
 

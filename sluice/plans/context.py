@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import intake as ops
+from sluice.session import checkpoint_root
 from sluice.sources import listing as lst
 from sluice.sources import manifests as mf
 from sluice.sources.tables import Tables
@@ -32,7 +33,19 @@ class IntakeContext:
 
     @cached_property
     def listing(self) -> DataFrame:
-        return lst.current_listing(self.upload)
+        """Current listing (metadata and row ids), computed once per job.
+
+        Every intake branch reads it, so it is checkpointed to the shared
+        checkpoint folder rather than recomputing the per-path window in
+        each branch.
+        """
+        checkpoint_root(self.spark)
+        return lst.current_listing(self.upload).checkpoint(eager=True)
+
+    @cached_property
+    def listing_digests(self) -> DataFrame:
+        """Current listing with the digest facts of each file's latest bytes."""
+        return lst.attach_digests(self.listing, self.upload)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -50,10 +63,19 @@ class IntakeContext:
     def inventory(self) -> DataFrame:
         return ops.inventory_files(self.listing, self.packs)
 
+    @cached_property
+    def inventory_digests(self) -> DataFrame:
+        """Inventory with ``sha256``, ``content_len`` and ``magic`` of each file."""
+        return ops.inventory_files(self.listing_digests, self.packs, ops.DIGEST_COLUMNS)
+
     @cached_property
     def classified(self) -> DataFrame:
         return ops.classify_extensions(self.inventory)
 
+    @cached_property
+    def classified_digests(self) -> DataFrame:
+        return ops.classify_extensions(self.inventory_digests)
+
     @cached_property
     def manifest_entries(self) -> DataFrame:
         return mf.read_checksum_manifests(self.upload)
@@ -67,4 +89,4 @@ class IntakeContext:
     @cached_property
     def validated_fresh(self) -> DataFrame:
         """Validation with every file's own SHA-256 in place of uploaded manifests."""
-        return ops.validate_files(ops.fresh_digests(self.classified), self.tables.donated_packs)
+        return ops.validate_files(ops.fresh_digests(self.classified_digests), self.tables.donated_packs)

@@ -54,7 +54,7 @@ def number_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hash_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SHA-256 of every inventoried file."""
-    return ops.hash_files(IntakeContext(spark, tables_dir).inventory)
+    return ops.hash_files(IntakeContext(spark, tables_dir).inventory_digests)
 
 
 def read_checksum_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from sluice.sources.tables import Tables
 def verify_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploaded manifests audited against the bytes."""
     ctx = IntakeContext(spark, tables_dir)
-    return rep.verify_checksums(ctx.listing, ctx.manifest_entries)
+    return rep.verify_checksums(ctx.listing_digests, ctx.manifest_entries)
 
 
 def tampered_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventoried files whose uploaded digest disagrees with their bytes."""
     ctx = IntakeContext(spark, tables_dir)
-    return rep.tampered_uploads(rep.verify_checksums(ctx.listing, ctx.manifest_entries), ctx.inventory)
+    return rep.tampered_uploads(rep.verify_checksums(ctx.listing_digests, ctx.manifest_entries), ctx.inventory)
 
 
 def manifest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,12 +74,12 @@ def largest_files_per_jurisdiction(spark: SparkSession, tables_dir: str) -> Data
 
 def file_type_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose leading bytes contradict their zip, pdf or gz extension."""
-    return rep.file_type_mismatch(IntakeContext(spark, tables_dir).classified)
+    return rep.file_type_mismatch(IntakeContext(spark, tables_dir).classified_digests)
 
 
 def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical non-empty contents across the whole upload area."""
-    return rep.duplicate_content_groups(IntakeContext(spark, tables_dir).listing)
+    return rep.duplicate_content_groups(IntakeContext(spark, tables_dir).listing_digests)
 
 
 def relisted_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def files_changed_after_acceptance(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_distinct_contents_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct contents per country."""
-    return rep.approx_distinct_contents_by_country(IntakeContext(spark, tables_dir).inventory)
+    return rep.approx_distinct_contents_by_country(IntakeContext(spark, tables_dir).inventory_digests)
 
 
 def approx_size_quantiles_by_ext(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,4 +117,4 @@ def flatten_pack_descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def descriptor_vs_tree_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each descriptor's declared files checked against the pack's inventory."""
     ctx = IntakeContext(spark, tables_dir)
-    return rep.descriptor_vs_tree_check(ctx.tables.pack_descriptors, ctx.inventory)
+    return rep.descriptor_vs_tree_check(ctx.tables.pack_descriptors, ctx.inventory_digests)

@@ -9,10 +9,10 @@ itself, so file bytes are not shuffled and exact copies cannot double up.
 again later with changed bytes, and some rows repeat exactly. The current
 listing keeps, per path, the row with the greatest ``listed_at``.
 
-Digest, byte length and leading-byte type are computed in the scan, before
-any shuffle, so file bytes never travel through an exchange unless an
-operator explicitly asks for them (see :func:`current_with_content`).
-Catalyst prunes the digest when a query does not use it.
+The current listing itself reads no bytes. Digest, byte length and
+leading-byte type are computed in the scan, before any shuffle, and joined
+to the listing by physical row id (:func:`attach_digests`), so file bytes
+never travel through an exchange.
 """
 
 from __future__ import annotations
@@ -65,10 +65,39 @@ def _latest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def metadata_rows(upload: DataFrame) -> DataFrame:
+    """Every listing row with its path and physical id; bytes are not read."""
+    ided = with_row_ids(upload)
+    ids = [F.col(c) for c in ROW_ID] if ided is not None else [F.lit(None).cast("string").alias("_file"),
+                                                               F.lit(None).cast("bigint").alias("_row")]
+    source = ided if ided is not None else upload
+    return source.select(path_join("parent", "name").alias("path"), "parent", "name", "isdir", "size",
+                         "modification", "listed_at", *ids)
+
+
 def current_listing(upload: DataFrame) -> DataFrame:
-    """One row per path with its latest metadata, plus ``sha256``, ``content_len`` and
-    ``magic`` of the latest bytes (NULL for directories)."""
-    return _latest(scan_rows(upload))
+    """One row per path with its latest metadata and the physical id of that row."""
+    return _latest(metadata_rows(upload))
+
+
+def attach_digests(listing: DataFrame, upload: DataFrame) -> DataFrame:
+    """Add ``sha256``, ``content_len`` and ``magic`` of each current row's bytes.
+
+    The digest is computed in the scan and matched to the listing by
+    physical row id, so only 64-character hashes cross the shuffle. Rows
+    that do not come from a file scan fall back to picking the latest
+    hashed row per path.
+    """
+    if with_row_ids(upload) is None or "_file" not in listing.columns:
+        digests = _latest(scan_rows(upload)).select("path", "sha256", "content_len", "magic")
+        return listing.join(digests, "path", "left")
+    hashed = scan_rows(upload).filter(~F.col("isdir")).select(*ROW_ID, "sha256", "content_len", "magic")
+    return listing.join(hashed, list(ROW_ID), "left")
+
+
+def current_listing_with_digests(upload: DataFrame) -> DataFrame:
+    """The current listing with the digest facts of each file's latest bytes."""
+    return attach_digests(current_listing(upload), upload)
 
 
 def scan_upload_tree(upload: DataFrame) -> DataFrame:

@@ -69,11 +69,11 @@ def world(spark):
                                 schemas.JURISDICTIONS)
     registry = spark.createDataFrame([(7, 1, "ana", None, "t", None), (8, 1, "someone", None, "t", None)],
                                      schemas.DONATED_PACKS)
-    listing = lst.current_listing(upload)
+    listing = lst.current_listing_with_digests(upload)
     users = ops.valid_users(listing, accounts)
     roots = ops.resolve_user_roots(listing, users)
     packs = ops.discover_packs(listing, roots, jur)
-    inv = ops.inventory_files(listing, packs)
+    inv = ops.inventory_files(listing, packs, ops.DIGEST_COLUMNS)
     classified = ops.classify_extensions(inv)
     entries = mf.read_checksum_manifests(upload)
     validated = ops.validate_files(ops.uploaded_digests(classified, entries), registry)
