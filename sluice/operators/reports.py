@@ -162,12 +162,18 @@ def intake_status_rollup(validated: DataFrame) -> DataFrame:
 
 
 def top_users_by_valid_bytes(validated: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` users with the most bytes in valid files."""
+    """The ``k`` users with the most bytes in valid files.
+
+    ``orderBy().limit(k)`` runs as a distributed top-k (each partition keeps
+    its best ``k``), so only ``k`` rows are ranked in the final window.
+    """
     per = (validated.filter(~F.col("isdir") & F.col("is_valid")).groupBy("username")
            .agg(F.sum("size").alias("valid_bytes"), F.count(F.lit(1)).alias("n_valid")))
-    w = Window.orderBy(F.col("valid_bytes").desc(), F.col("username").asc())
-    return (per.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-            .select("rank", "username", "valid_bytes", "n_valid"))
+    order = [F.col("valid_bytes").desc(), F.col("username").asc()]
+    top = per.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
+    return top.withColumn("rank", F.row_number().over(w).cast("int")).select(
+        "rank", "username", "valid_bytes", "n_valid")
 
 
 def largest_files_per_jurisdiction(inventory: DataFrame, k: int = 3) -> DataFrame:
