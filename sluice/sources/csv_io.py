@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import time
+import uuid
+
 from sluice import schemas
+from sluice.sources import files
 
 EXTRACT_FILE_PATTERN = r"wdquery-(.+)\.csv\z"
 
@@ -85,17 +89,37 @@ def read_origins_export(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", True).csv(path))
 
 
-def refresh_registries(packs: DataFrame, donors: DataFrame, out_dir: str) -> DataFrame:
-    """Replace the registry snapshot: deduplicated packs and donors, overwritten.
+def current_registry(out_dir: str) -> str | None:
+    """The newest fully committed registry snapshot under ``out_dir``."""
+    from pyarrow import fs as pafs
+    fs, base = files.filesystem(out_dir)
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        return None
+    infos = fs.get_file_info(pafs.FileSelector(base))
+    done = sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory
+                  and i.base_name.startswith("snapshot-")
+                  and all(files.exists(f"{base}/{i.base_name}/{t}/_SUCCESS") for t in ("donated_packs", "donors")))
+    return f"{out_dir.rstrip('/')}/{done[-1]}" if done else None
 
-    Returns one row per pack with its donor's name as stored and whether
-    the donor is known.
+
+def refresh_registries(packs: DataFrame, donors: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the registry snapshot with deduplicated packs and donors.
+
+    Each refresh writes a new, time-ordered snapshot folder; the current
+    registry is the newest snapshot whose two tables are both committed, so
+    readers see either the old or the new snapshot in full. Nothing is
+    merged with, rewritten in or deleted from earlier snapshots. Returns one
+    row per pack with its donor's name as stored and whether the donor is
+    known.
     """
     spark = packs.sparkSession
-    packs.distinct().write.mode("overwrite").parquet(f"{out_dir}/donated_packs")
-    donors.distinct().write.mode("overwrite").parquet(f"{out_dir}/donors")
-    p = spark.read.schema(schemas.DONATED_PACKS).parquet(f"{out_dir}/donated_packs")
-    d = spark.read.schema(schemas.DONORS).parquet(f"{out_dir}/donors")
+    version = f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{out_dir.rstrip('/')}/{version}"
+    packs.distinct().write.mode("errorifexists").parquet(f"{folder}/donated_packs")
+    donors.distinct().write.mode("errorifexists").parquet(f"{folder}/donors")
+    current = current_registry(out_dir)
+    p = spark.read.schema(schemas.DONATED_PACKS).parquet(f"{current}/donated_packs")
+    d = spark.read.schema(schemas.DONORS).parquet(f"{current}/donors")
     names = d.select("donor_id", F.col("name").alias("donor_name"), F.lit(True).alias("donor_known"))
     return p.join(names, "donor_id", "left").select(
         "pack_id", "donor_id", "user_resp", "accepted_date", "title", "license", "donor_name",

@@ -36,7 +36,8 @@ def write_atomically(fs: pafs.FileSystem, path: str, data: bytes) -> None:
     """Write under a hidden temporary name in the same folder, then rename.
 
     A reader never sees a partly written file under its final name, and a
-    retried task simply replaces the temporary file.
+    retried task writes a new temporary file. Callers check beforehand that
+    the final name is free or holds the same bytes.
     """
     folder, _, name = path.rpartition("/")
     if folder:

@@ -5,7 +5,7 @@ state lives in the streaming state store (RocksDB), keyed by path, so a
 row that arrives late with an earlier ``listed_at`` moves the count: the
 operator emits a retraction for the old (folder, day) and an addition for
 the new one. Deltas are written per micro-batch, idempotently (a replayed
-batch overwrites its own folder), and summed on read.
+batch whose folder was already committed is skipped), and summed on read.
 """
 
 from __future__ import annotations
@@ -64,6 +64,18 @@ def activity_deltas(stream: DataFrame) -> DataFrame:
         _first_sightings, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
+def write_batch_once(batch: DataFrame, folder: str) -> None:
+    """Write one micro-batch's rows unless a committed copy is already there.
+
+    A replayed batch has the same input and state, hence the same rows; its
+    folder appears only when Spark commits the write job.
+    """
+    from sluice.sources import files
+    if files.exists(f"{folder}/_SUCCESS"):
+        return
+    batch.write.mode("append").parquet(folder)
+
+
 def start_activity_stream(spark: SparkSession, source_glob: str, out_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int = 1, available_now: bool = True):
     """Start the stream; deltas land in ``{out_dir}/batch=N`` (overwritten on replay)."""
@@ -73,7 +85,7 @@ def start_activity_stream(spark: SparkSession, source_glob: str, out_dir: str, c
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        write_batch_once(batch, f"{out_dir}/batch={batch_id}")
 
     writer = (activity_deltas(stream).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))

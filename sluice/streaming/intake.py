@@ -1,8 +1,8 @@
 """Continuous intake: validate, publish and register files as listing rows arrive.
 
 Each micro-batch first appends its listing rows to an append-only listing
-table (the batch folder is overwritten on replay, so a restart never
-duplicates rows), then runs the batch intake over everything seen so far.
+table (a replayed batch whose folder was already committed is skipped, so
+a restart never duplicates rows), then runs the batch intake over everything seen so far.
 The catalog anti-join makes each run add only digests not yet committed,
 so replays and restarts add no duplicate origins or store files.
 """
@@ -18,6 +18,7 @@ from sluice.operators import catalog as cat
 from sluice.plans.catalog import run_intake
 from sluice.session import run_folder
 from sluice.sources.catalog_table import AppendOnlyTable, OriginCatalog
+from sluice.streaming.activity import write_batch_once
 
 
 def start_intake_stream(spark: SparkSession, tables_dir: str, source_glob: str, work_dir: str,
@@ -27,8 +28,8 @@ def start_intake_stream(spark: SparkSession, tables_dir: str, source_glob: str,
     catalog = OriginCatalog(spark, [f"{tables_dir.rstrip('/')}/origins.parquet"], f"{work_dir}/catalog-appends")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*schemas.UPLOAD_TREE.fieldNames()).write.mode("overwrite").parquet(
-            f"{seen.append_dir}/part-{batch_id:010d}")
+        write_batch_once(batch.select(*schemas.UPLOAD_TREE.fieldNames()),
+                         f"{seen.append_dir}/part-{batch_id:010d}")
         run_intake(spark, tables_dir, work_dir, catalog, staging_db,
                    run_id=f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}", upload=seen.read())
 
