@@ -61,6 +61,9 @@ TABLES = {
 COUNTRY_SEED = _struct(("abbrev", S), ("osm_id", L), ("jurisd_base_id", I), ("name_en", S),
                        ("name", S), ("wikidata_id", L), ("ccc", I), ("status_dataset", S))
 
+# Project list CSV (abbreviation, name, web domain).
+PROJECT = _struct(("abbrev", S), ("name", S), ("domain", S))
+
 # Per-country subdivision extract CSV, read by position.
 SUBDIVISION_EXTRACT = _struct(("code", S), ("item", S), ("label_en", S), ("label_es", S),
                               ("local_id", S), ("osmid_min", L), ("ldc", S))

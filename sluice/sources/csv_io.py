@@ -30,6 +30,12 @@ def read_country_seed(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
             .csv(paths if isinstance(paths, str) else list(paths)))
 
 
+def read_projects(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Typed load of the project list CSV (abbrev, name, domain)."""
+    return (spark.read.schema(schemas.PROJECT).option("header", True).option("escape", '"')
+            .csv(paths if isinstance(paths, str) else list(paths)))
+
+
 def read_subdivision_extracts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """All ``wdquery-{country}.csv`` extracts in one load: seven columns by
     position (headers skipped), the country taken from each file's name."""
