@@ -196,3 +196,22 @@ def manifest_texts(files: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("fname", "line"))).alias("_l"),
                  F.count(F.lit(1)).alias("n_files"))
             .select("fpath", F.array_join(F.col("_l.line"), "").alias("manifest_text"), "n_files"))
+
+
+def stale_open_origins(origins: DataFrame, listing: DataFrame) -> DataFrame:
+    """Open origins whose uploaded file is gone or now holds other bytes.
+
+    Staging reads the file at ``fmeta.fpath || '/' || fname``; when it has
+    disappeared from the current listing (``gone``) or its digest no longer
+    equals the catalogued one (``changed``), the origin needs a new review.
+    """
+    files = listing.filter(~F.col("isdir")).select("path", F.col("sha256").alias("current_hash"),
+                                                    F.lit(True).alias("_present"))
+    rows = origins.filter(F.col("is_open")).select(
+        "id", "fname", F.col("fmeta.fpath").alias("fpath"), "fhash",
+        path_join(F.col("fmeta.fpath"), F.col("fname")).alias("path"))
+    joined = rows.join(files, "path", "left")
+    status = (F.when(F.col("_present").isNull(), "gone")
+              .when(~F.coalesce(F.lower("fhash") == F.col("current_hash"), F.lit(False)), "changed"))
+    return (joined.withColumn("status", status).filter(F.col("status").isNotNull())
+            .select("id", "fpath", "fname", "fhash", "current_hash", "status"))

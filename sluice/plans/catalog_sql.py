@@ -101,3 +101,14 @@ SELECT v.username, count(*) AS n_valid, sum(v.size) AS valid_bytes,
        coalesce((SELECT sum(size) FROM firsts f WHERE f.username = v.username), 0) AS new_bytes,
        count(*) FILTER (WHERE v.hash IN (SELECT fhash FROM origins WHERE fhash IS NOT NULL)) AS n_known
 FROM valid v GROUP BY v.username"""
+
+STALE_OPEN_ORIGINS_SQL = r"""
+WITH listing AS (
+  SELECT parent || '/' || name AS path, sha256(content) AS h FROM (
+    SELECT *, row_number() OVER (PARTITION BY parent || '/' || name ORDER BY listed_at DESC) AS rn FROM upload_tree)
+  WHERE rn = 1 AND NOT isdir
+)
+SELECT o.id, o.fmeta.fpath AS fpath, o.fname, o.fhash, l.h AS current_hash,
+       CASE WHEN l.path IS NULL THEN 'gone' ELSE 'changed' END AS status
+FROM origins o LEFT JOIN listing l ON l.path = o.fmeta.fpath || '/' || o.fname
+WHERE o.is_open AND (l.path IS NULL OR lower(o.fhash) IS DISTINCT FROM l.h)"""
