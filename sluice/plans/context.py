@@ -88,5 +88,10 @@ class IntakeContext:
 
     @cached_property
     def validated_fresh(self) -> DataFrame:
-        """Validation with every file's own SHA-256 in place of uploaded manifests."""
-        return ops.validate_files(ops.fresh_digests(self.classified_digests), self.tables.donated_packs)
+        """Validation with every file's own SHA-256 in place of uploaded manifests.
+
+        Catalog jobs read it several times (copy plan, new rows, savings), so
+        it is checkpointed once rather than re-joining digests per branch.
+        """
+        fresh = ops.validate_files(ops.fresh_digests(self.classified_digests), self.tables.donated_packs)
+        return fresh.checkpoint(eager=True)
