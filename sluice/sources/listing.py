@@ -1,18 +1,17 @@
 """The current listing of the upload area.
 
-Byte-reading operators fetch bytes by the physical id of the winning row
-(``_metadata.file_path`` and ``_metadata.row_index`` of the Parquet scan):
-the few wanted ids are broadcast after a size check and matched in the scan
-itself, so file bytes are not shuffled and exact copies cannot double up.
-
 ``upload_tree`` holds every scan of the upload folders: a path may be listed
 again later with changed bytes, and some rows repeat exactly. The current
-listing keeps, per path, the row with the greatest ``listed_at``.
-
-The current listing itself reads no bytes. Digest, byte length and
-leading-byte type are computed in the scan, before any shuffle, and joined
-to the listing by physical row id (:func:`attach_digests`), so file bytes
-never travel through an exchange.
+listing keeps, per path, the row with the greatest ``listed_at``, together
+with that row's physical id (``_metadata.file_path`` and
+``_metadata.row_index`` of the Parquet scan).
+
+The current listing reads no bytes. Digest, byte length and leading-byte
+type are computed in the scan, before any shuffle, and joined to the listing
+by row id (:func:`attach_digests`). Operators that need the bytes themselves
+match the wanted row ids in the scan, broadcast after a size check
+(:func:`fetch_content`), so file bytes are not shuffled and exact copies
+cannot double up.
 """
 
 from __future__ import annotations
@@ -22,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import magic_type, path_join, sha256_hex
+from sluice.functions.skew import checked_broadcast
 
 LISTING_COLUMNS = ("path", "parent", "name", "isdir", "size", "modification", "listed_at")
 
-
 ROW_ID = ("_file", "_row")
-# Largest number of wanted rows whose ids are broadcast to the scan.
-MAX_BROADCAST_IDS = 5_000_000
+# Largest number of wanted rows whose ids (with their few metadata columns,
+# a few hundred bytes each) are broadcast to the scan.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def with_row_ids(upload: DataFrame) -> DataFrame | None:
@@ -41,13 +41,18 @@ def with_row_ids(upload: DataFrame) -> DataFrame | None:
         return None
 
 
+def _source_and_ids(upload: DataFrame):
+    """The upload with row-id columns when available, and those columns (NULL otherwise)."""
+    ided = with_row_ids(upload)
+    if ided is not None:
+        return ided, [F.col(c) for c in ROW_ID]
+    return upload, [F.lit(None).cast("string").alias("_file"), F.lit(None).cast("bigint").alias("_row")]
+
+
 def scan_rows(upload: DataFrame) -> DataFrame:
     """Every listing row with its path and per-row digest facts (no bytes)."""
     content = F.col("content")
-    ided = with_row_ids(upload)
-    ids = [F.col(c) for c in ROW_ID] if ided is not None else [F.lit(None).cast("string").alias("_file"),
-                                                               F.lit(None).cast("bigint").alias("_row")]
-    source = ided if ided is not None else upload
+    source, ids = _source_and_ids(upload)
     return source.select(
         path_join("parent", "name").alias("path"),
         "parent", "name", "isdir", "size", "modification", "listed_at",
@@ -67,10 +72,7 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 def metadata_rows(upload: DataFrame) -> DataFrame:
     """Every listing row with its path and physical id; bytes are not read."""
-    ided = with_row_ids(upload)
-    ids = [F.col(c) for c in ROW_ID] if ided is not None else [F.lit(None).cast("string").alias("_file"),
-                                                               F.lit(None).cast("bigint").alias("_row")]
-    source = ided if ided is not None else upload
+    source, ids = _source_and_ids(upload)
     return source.select(path_join("parent", "name").alias("path"), "parent", "name", "isdir", "size",
                          "modification", "listed_at", *ids)
 
@@ -129,7 +131,6 @@ def fetch_content(upload: DataFrame, wanted: DataFrame, name_filter: Column | No
     row is picked among rows passing ``name_filter`` (a predicate on the
     upload's ``name`` that narrows the bytes shuffled).
     """
-    from sluice.functions.skew import checked_broadcast
     pred = name_filter if name_filter is not None else F.lit(True)
     ided = with_row_ids(upload)
     if ided is not None:
@@ -138,5 +139,5 @@ def fetch_content(upload: DataFrame, wanted: DataFrame, name_filter: Column | No
                 .filter(F.col("_file").isNotNull()).checkpoint(eager=True))
         rows = ided.filter(pred & ~F.col("isdir")).select(*ROW_ID, "content")
         return rows.join(checked_broadcast(keys, MAX_BROADCAST_IDS), list(ROW_ID)).drop(*ROW_ID)
-    latest = current_with_content(upload, pred & ~F.col("isdir")).select("path", "content")
+    latest = current_with_content(upload, pred).filter(~F.col("isdir")).select("path", "content")
     return wanted.join(latest, "path", "inner")
