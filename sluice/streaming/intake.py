@@ -1,10 +1,14 @@
 """Continuous intake: validate, publish and register files as listing rows arrive.
 
 Each micro-batch first appends its listing rows to an append-only listing
-table (a replayed batch whose folder was already committed is skipped, so
-a restart never duplicates rows), then runs the batch intake over everything seen so far.
-The catalog anti-join makes each run add only digests not yet committed,
-so replays and restarts add no duplicate origins or store files.
+table (a replayed batch whose folder was already committed is skipped, so a
+restart never duplicates rows). A file's validity depends only on its own
+user's folder tree and the registry tables, so the batch intake then runs
+over the listing rows of the users this batch touched, not the whole
+history. The catalog anti-join makes each run add only digests not yet
+committed, so replays and restarts add no duplicate origins or store files.
+When the same bytes arrive for two users, the first batch to see them
+registers them.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice import schemas
+from sluice.functions.columns import path_component, path_join
+from sluice.functions.skew import checked_broadcast
 from sluice.operators import catalog as cat
 from sluice.plans.catalog import run_intake
 from sluice.session import run_folder
@@ -30,8 +36,11 @@ def start_intake_stream(spark: SparkSession, tables_dir: str, source_glob: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.select(*schemas.UPLOAD_TREE.fieldNames()),
                          f"{seen.append_dir}/part-{batch_id:010d}")
+        touched = checked_broadcast(batch.select(home_folder().alias("_home")).distinct())
+        history = seen.read()
+        rows = history.join(touched, history_home(history) == touched["_home"], "left_semi")
         run_intake(spark, tables_dir, work_dir, catalog, staging_db,
-                   run_id=f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}", upload=seen.read())
+                   run_id=f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}", upload=rows)
 
     stream = (spark.readStream.schema(schemas.UPLOAD_TREE)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
@@ -40,6 +49,15 @@ def start_intake_stream(spark: SparkSession, tables_dir: str, source_glob: str,
     return writer.start()
 
 
+def home_folder():
+    """The home folder (second path component) of a listing row's path."""
+    return path_component(path_join("parent", "name"), 2)
+
+
+def history_home(history: DataFrame):
+    return path_component(path_join(history["parent"], history["name"]), 2)
+
+
 def registered_by_stream(spark: SparkSession, work_dir: str) -> DataFrame:
     """Origins the stream has appended to the catalog (flat)."""
     appended = AppendOnlyTable(spark, schemas.ORIGINS, [], f"{work_dir}/catalog-appends").read()
