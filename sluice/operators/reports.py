@@ -205,9 +205,21 @@ def duplicate_content_groups(listing: DataFrame) -> DataFrame:
             .withColumn("wasted_bytes", F.col("size") * (F.col("n_files") - 1)))
 
 
-def relisted_changed_files(scanned: DataFrame) -> DataFrame:
-    """Paths whose scans saw different bytes, with first and last sighting."""
-    files = scanned.filter(~F.col("isdir"))
+def relisted_changed_files(upload: DataFrame) -> DataFrame:
+    """Paths whose scans saw different bytes, with first and last sighting.
+
+    Only paths listed at more than one time can have changed, so they are
+    found from metadata first and only their rows are hashed.
+    """
+    from sluice.sources import listing as lst
+    meta = lst.metadata_rows(upload).filter(~F.col("isdir"))
+    relisted = meta.groupBy("path").agg(F.count_distinct("listed_at").alias("_n")).filter(F.col("_n") > 1)
+    if lst.with_row_ids(upload) is not None:
+        keys = (meta.join(relisted.select("path"), "path", "left_semi")
+                .select("path", "listed_at", "size", *lst.ROW_ID))
+        files = lst.digests_of_rows(upload, keys)
+    else:
+        files = lst.scan_rows(upload).filter(~F.col("isdir")).join(relisted.select("path"), "path", "left_semi")
     g = files.groupBy("path").agg(
         F.min("listed_at").alias("first_listed_at"), F.max("listed_at").alias("last_listed_at"),
         F.count_distinct("sha256").alias("n_versions"),

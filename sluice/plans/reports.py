@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import reports as rep
 from sluice.plans.context import IntakeContext
-from sluice.sources import listing as lst
 from sluice.sources.tables import Tables
 
 
@@ -84,7 +83,7 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relisted_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths that later scans saw with different bytes."""
-    return rep.relisted_changed_files(lst.scan_rows(Tables(spark, tables_dir).upload_tree))
+    return rep.relisted_changed_files(Tables(spark, tables_dir).upload_tree)
 
 
 def files_changed_after_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:

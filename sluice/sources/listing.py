@@ -141,3 +141,23 @@ def fetch_content(upload: DataFrame, wanted: DataFrame, name_filter: Column | No
         return rows.join(checked_broadcast(keys, MAX_BROADCAST_IDS), list(ROW_ID)).drop(*ROW_ID)
     latest = current_with_content(upload, pred).filter(~F.col("isdir")).select("path", "content")
     return wanted.join(latest, "path", "inner")
+
+
+def digests_of_rows(upload: DataFrame, keys: DataFrame) -> DataFrame:
+    """Digest facts of the listing rows named by ``keys`` (``_file``, ``_row`` plus any
+    columns to carry), hashed in the scan.
+
+    ``keys`` is checkpointed; at most ``MAX_BROADCAST_IDS`` keys are broadcast
+    so only the named rows are read and hashed and nothing is shuffled;
+    beyond that every row is hashed in the scan and joined on the id.
+    """
+    ided = with_row_ids(upload)
+    keys = keys.checkpoint(eager=True)
+    cols = [F.col(c) for c in ROW_ID]
+    facts = [sha256_hex("content").alias("sha256"), F.octet_length("content").cast("bigint").alias("content_len")]
+    probe = checked_broadcast(keys, MAX_BROADCAST_IDS)
+    if probe is not keys:
+        matched = ided.select(*cols, "content").join(probe, list(ROW_ID))
+        return matched.select(*[c for c in matched.columns if c != "content"], *facts)
+    hashed = ided.select(*cols, *facts)
+    return keys.join(hashed, list(ROW_ID))
