@@ -4,7 +4,9 @@ finding the shared folder where checkpoints and job outputs go."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +34,36 @@ def build_session(master: str = "local[*]", app_name: str = "sluice",
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    ship_package(session)
+    return session
+
+
+# applications whose executors already received the package
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``sluice`` package importable in every Python worker.
+
+    Column functions, pandas UDFs and ``mapInPandas`` steps run in executor
+    Python processes, which do not see the driver's ``sys.path``. The package
+    is zipped once per session on the driver and added with ``addPyFile``,
+    which Spark copies to each executor (the same as ``--py-files``).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sluice-code-"), "sluice.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED_TO.add(sc.applicationId)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
