@@ -4,7 +4,8 @@ Each record of a data file is
 
     length    8 bytes, little endian: bytes of the payload
     check     4 bytes: masked CRC-32 of the length field
-    payload   token ids of one document, little-endian unsigned 32-bit integers
+    payload   one byte with the width of an id, 2 or 4 bytes, whichever is enough
+              for all ids of the document, then the ids as little-endian integers
     check     4 bytes: masked CRC-32 of the payload
 
 A masked checksum is the CRC rotated right by 15 bits plus a constant, so that
@@ -53,6 +54,16 @@ def masked_crc(data) -> int:
     return (((crc >> 15) | (crc << 17)) + MASK_DELTA) & 0xFFFFFFFF
 
 
+def serialize(ids: np.ndarray) -> bytes:
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+
+
+def deserialize(payload) -> np.ndarray:
+    """The ids as unsigned 32-bit integers."""
+    return np.frombuffer(payload, f"<u{payload[0]}", offset=1).astype("<u4")
+
+
 def frame(payload: bytes) -> bytes:
     """One record: length, its check, payload, its check."""
     length = struct.pack("<Q", len(payload))
@@ -167,8 +178,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
                 ends = np.cumsum(counts)
                 rows = []
                 for doc, end, n in zip(batch.column("doc_id").to_pylist(), ends.tolist(), counts.tolist()):
-                    payload = np.append(ids[end - n:end], np.uint32(end_id)).astype("<u4").tobytes()
-                    record = frame(payload)
+                    record = frame(serialize(np.append(ids[end - n:end], np.uint32(end_id))))
                     out.write(record)
                     rows.append((doc, offset, len(record), before, n + 1))
                     offset += len(record)
@@ -210,7 +220,8 @@ def read_token_records(index: DataFrame, with_ids: bool = True) -> DataFrame:
     """Read every record that ``index`` names.
 
     Returns doc_id, start (ids of all documents before it in the data set),
-    n_tokens, ids_crc32 (unsigned, over the ids' bytes) and, unless
+    n_tokens, ids_crc32 (unsigned, over the
+    ids as little-endian unsigned 32-bit integers) and, unless
     ``with_ids`` is false, token_ids. A damaged record raises ValueError.
     """
     ship_package(index.sparkSession)
@@ -219,22 +230,22 @@ def read_token_records(index: DataFrame, with_ids: bool = True) -> DataFrame:
         for batch in batches:
             files = batch.column("file").to_pylist()
             offsets, lengths = batch.column("offset").to_pylist(), batch.column("length").to_pylist()
-            crcs, payloads, i = [], [], 0
+            crcs, sequences, i = [], [], 0
             while i < len(files):
                 j = i + 1
                 while j < len(files) and files[j] == files[i]:
                     j += 1
                 fs, place = filesystem(files[i])
                 for record in _records(fs, place, offsets[i:j], lengths[i:j]):
-                    payloads.append(unframe(record))
-                    crcs.append(zlib.crc32(payloads[-1]))
+                    sequences.append(deserialize(unframe(record)))
+                    crcs.append(zlib.crc32(sequences[-1]))
                 i = j
-            sizes = np.array([len(p) // 4 for p in payloads], np.int64)
+            sizes = np.array([len(s) for s in sequences], np.int64)
             columns = {"doc_id": batch.column("doc_id"), "file_no": batch.column("file_no"),
                        "tokens_before": batch.column("tokens_before"), "n_tokens": pa.array(sizes),
                        "ids_crc32": pa.array(crcs, pa.int64())}
             if with_ids:
-                values = np.frombuffer(b"".join(payloads), "<u4").astype(np.int64)
+                values = np.concatenate([np.empty(0, "<u4"), *sequences]).astype(np.int64)
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 columns["token_ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
             yield pa.RecordBatch.from_pydict(columns)

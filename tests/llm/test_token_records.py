@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sluice.llm.token_records import frame, read_token_records, unframe, write_token_records
+from sluice.llm.token_records import deserialize, frame, read_token_records, serialize, unframe, write_token_records
 from tests.llm.texts import ODD_TEXTS
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -33,6 +33,11 @@ def test_empty_table(spark, tmp_path):
     assert read_token_records(write_token_records(docs, str(tmp_path / "set"), TOKENIZER, 2)).count() == 0
 
 
+def test_widths():
+    for ids in ([], [1, 65535], [65536, 3]):
+        assert deserialize(serialize(np.array(ids, np.uint32))).tolist() == ids
+
+
 def test_damage_is_noticed():
     record = frame(b"payload")
     assert unframe(record) == b"payload"
