@@ -9,9 +9,8 @@ keys; two sets of similarity s share one band with probability s ** rows.
    of pairs that grows with the rows, not with their square.
 2. Candidates are confirmed on the full sets, and links give components.
 3. Buckets whose members still lie in several components are the ones where a
-   link could be missing. Their members outside the bucket's main component
-   meet all the others there in tiles of bounded size, which pass on only
-   pairs whose minima agree well. Those are confirmed too.
+   link could be missing. Their members outside the main component meet all
+   the others in tiles of bounded size, which pass on confirmed links alone.
 
 So no two texts that share a band are left unlinked unless their sets differ
 or one of them already hangs together with the other.
@@ -30,12 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import star_components
-from sluice.llm.word_lists import split_words, sums_between
+from sluice.llm.word_lists import gather_lists, split_words, sums_between
 from sluice.session import checkpoint_root, ship_package
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 32_768  # elements hashed at a time, so that they stay in the processor's cache
-TILE = 1_024  # members of one side of a tile
+TILE = 512  # members of one side of a tile
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -201,10 +200,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names=["key", "id", "previous", "first", "cut"])
 
 
-def confirm(pairs: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def full_sets(items: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
+    """(id, elements) of the wanted ids: their sets as ascending 64-bit hashes, once per id."""
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in _batches(whole):
                 offsets, values = how.sets(batch.column("text"))
@@ -213,6 +212,13 @@ def confirm(pairs: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array([raw[s:e] for s, e in zip(ends, ends[1:])], pa.binary())], names=["id", "elements"])
 
+    return (items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
+            .mapInArrow(build, "id long, elements binary").dropDuplicates(["id"]))
+
+
+def confirm(pairs: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -229,68 +235,69 @@ def confirm(pairs: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
                 good.append(100 * common >= how.percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = (items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
-            .mapInArrow(full_sets, "id long, elements binary").dropDuplicates(["id"]))
+    sets = full_sets(items, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), how)
     left = sets.select(F.col("id").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("elements").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def _open_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Members (key, id, component, n, main, minor) of buckets that may still hide a link.
+def _open_families(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Members (family, id, component, n, minor) of buckets that may still hide a link.
 
-    ``main`` is the bucket's largest component and ``minor`` the number of
-    members outside it. Buckets with the same members count once.
+    A bucket belongs to the family of its largest component; ``n`` counts the
+    family's members and ``minor`` those outside that component. Buckets of one
+    family hold much the same members, which so meet once and not in each.
     """
     members = (buckets.select("key", "id", "cut").join(components, "id", "left")
                .select("key", "id", "cut", F.coalesce("component", "id").alias("component")))
-    parts = members.groupBy("key", "component").agg(
-        F.countDistinct("id").alias("n"), F.max("cut").alias("cut"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
+    parts = members.groupBy("key", "component").agg(F.countDistinct("id").alias("n"), F.max("cut").alias("cut"))
     # up to three uncut members have all met: each the one before it and the first one
     open_keys = (parts.groupBy("key").agg(
-        F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main"),
-        F.max("cut").alias("cut"), F.sum("who").alias("who"))
-        .filter("n > most and (n > 3 or cut)").dropDuplicates(["n", "most", "main", "who"])
-        .select("key", "n", "main", (F.col("n") - F.col("most")).alias("minor")))
-    return members.drop("cut").distinct().join(open_keys, "key")
+        F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("family"),
+        F.max("cut").alias("cut")).filter("n > most and (n > 3 or cut)").select("key", "family"))
+    found = members.join(open_keys, "key").select("family", "id", "component").distinct().checkpoint()
+    sizes = found.groupBy("family").agg(F.count("*").alias("n"), F.count_if("component != family").alias("minor"))
+    return found.join(sizes, "family")
+
 
+def _remaining_links(members: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
+    """Links (a, b) between members outside their family's main component and all others of the family.
 
-def _remaining_pairs(members: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
-    """Pairs across components in one bucket whose minima agree about as well as similar sets' do."""
+    Members meet in tiles. Within a tile, minima tell which pairs are worth a
+    look at their full sets. One link to each other component is enough.
+    """
     n = how.rows * how.bands
     p = how.percent / 100
     least = n * (p - 5.5 * (p * (1 - p) / n) ** 0.5)  # fewer agree once in tens of millions of similar pairs
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in _batches(whole):
-                minima = how.minima(*how.sets(batch.column("text"))).astype(np.uint8)
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([m.tobytes() for m in minima], pa.binary())],
-                                                 names=["id", "sketch"])
-
     def compare(tile: pa.Table) -> pa.Table:
         is_left = tile.column("side").to_numpy()
         ids, parts = tile.column("id").to_numpy(), tile.column("component").to_numpy()
-        sketches = np.frombuffer(b"".join(tile.column("sketch").to_pylist()), np.uint8).reshape(-1, n)
-        ids_r, parts_r, sketches_r = ids[~is_left], parts[~is_left], sketches[~is_left]
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        raw = tile.column("elements").to_pylist()
+        offsets = np.concatenate([[0], np.cumsum([len(r) // 8 for r in raw])])
+        values = np.frombuffer(b"".join(raw), np.uint64)
+        sizes, minima = np.diff(offsets), how.minima(offsets, values)
+        right = np.flatnonzero(~is_left)
+        links = []
         for i in np.flatnonzero(is_left):
-            hits = ids_r[(parts_r != parts[i]) & ((sketches_r == sketches[i]).sum(axis=1) >= least)]
-            a.append(np.minimum(hits, ids[i]))
-            b.append(np.maximum(hits, ids[i]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
-
-    wanted = members.select("id").distinct()
-    sketches = (items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
-                .mapInArrow(sketch, "id long, sketch binary").dropDuplicates(["id"]))
+            look = right[(parts[right] != parts[i]) & ((minima[right] == minima[i]).sum(axis=1) >= least)]
+            if not len(look):
+                continue
+            own = values[offsets[i]:offsets[i + 1]]
+            counts, others = gather_lists(offsets, values, look)
+            common = sums_between(own[np.searchsorted(own, others) % len(own)] == others, np.concatenate([[0], np.cumsum(counts)]))
+            hits = look[100 * common >= how.percent * (sizes[i] + sizes[look] - common)]
+            links += [(ids[i], ids[hits[k]]) for k in np.unique(parts[hits], return_index=True)[1]]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    sets = full_sets(items, members.select("id").distinct(), how)
     block = lambda size: F.pmod(F.xxhash64("id"), F.ceil(F.col(size) / TILE)).cast("int")
     blocks = lambda size: F.explode(F.sequence(F.lit(0), (F.ceil(F.col(size) / TILE) - 1).cast("int")))
-    left = members.filter("component != main").select(
-        "key", "id", "component", F.lit(True).alias("side"), block("minor").alias("i"), blocks("n").alias("j"))
-    right = members.select("key", "id", "component", F.lit(False).alias("side"), blocks("minor").alias("i"), block("n").alias("j"))
-    return (left.union(right).join(sketches, "id").groupBy("key", "i", "j")
-            .applyInArrow(compare, "a long, b long").distinct())
+    left = members.filter("component != family").select(
+        "family", "id", "component", F.lit(True).alias("side"), block("minor").alias("i"), blocks("n").alias("j"))
+    right = members.select("family", "id", "component", F.lit(False).alias("side"), blocks("minor").alias("i"), block("n").alias("j"))
+    return left.union(right).join(sets, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_components(items: DataFrame, how: Similarity,
@@ -314,10 +321,9 @@ def similar_components(items: DataFrame, how: Similarity,
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint())
     links = confirm(pairs, items, how).checkpoint()
     found = components(links)
-    members = _open_buckets(buckets, found).checkpoint()
+    members = _open_families(buckets, found).checkpoint()
     if not members.isEmpty():
-        rest = _remaining_pairs(members, items, how).join(pairs, ["a", "b"], "left_anti").checkpoint()
-        more = confirm(rest, items, how).checkpoint()
+        more = _remaining_links(members, items, how).checkpoint()
         if not more.isEmpty():
             found = components(links.union(more))
     return sizes, found
