@@ -256,7 +256,7 @@ def _open_families(buckets: DataFrame, components: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("family"),
         F.max("cut").alias("cut")).filter("n > most and (n > 3 or cut)").select("key", "family"))
     found = members.join(open_keys, "key").select("family", "id", "component").distinct().checkpoint()
-    sizes = found.groupBy("family").agg(F.count("*").alias("n"), F.count_if("component != family").alias("minor"))
+    sizes = found.groupBy("family").agg(F.count("*").alias("n"), F.count_if(F.col("component") != F.col("family")).alias("minor"))
     return found.join(sizes, "family")
 
 
