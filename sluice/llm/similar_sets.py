@@ -200,45 +200,28 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names=["key", "id", "previous", "first", "cut"])
 
 
-def full_sets(items: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
-    """(id, elements) of the wanted ids: their sets as ascending 64-bit hashes, once per id."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in _batches(whole):
-                offsets, values = how.sets(batch.column("text"))
-                raw = values.tobytes()
-                ends = (offsets * 8).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array([raw[s:e] for s, e in zip(ends, ends[1:])], pa.binary())], names=["id", "elements"])
-
-    return (items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
-            .mapInArrow(build, "id long, elements binary").dropDuplicates(["id"]))
+def _texts(items: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, text) of the wanted ids, once per id. Texts are shipped rather than their sets, which are several times larger."""
+    return items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
 def confirm(pairs: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                if len(x) > len(y):
-                    x, y = y, x
-                if 100 * len(x) < how.percent * len(y) or not len(x):
-                    good.append(False)
-                    continue
-                at = np.searchsorted(y, x)
-                at[at == len(y)] = 0
-                common = int((y[at] == x).sum())
-                good.append(100 * common >= how.percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    sets = full_sets(items, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), how)
-    left = sets.select(F.col("id").alias("a"), F.col("elements").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("elements").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+        for whole in batches:
+            for batch in _batches(whole):
+                (starts_a, values_a), (starts_b, values_b) = how.sets(batch.column("text")), how.sets(batch.column("other_text"))
+                good = []
+                for i in range(batch.num_rows):
+                    x, y = values_a[starts_a[i]:starts_a[i + 1]], values_b[starts_b[i]:starts_b[i + 1]]
+                    common = int((x[np.searchsorted(x, y) % len(x)] == y).sum()) if len(x) else 0
+                    good.append(common > 0 and 100 * common >= how.percent * (len(x) + len(y) - common))
+                yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    texts = _texts(items, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    left, right = texts.select(F.col("id").alias("a"), "text"), texts.select(F.col("id").alias("b"), F.col("text").alias("other_text"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other_text").mapInArrow(compare, "a long, b long")
 
 
 def _open_families(buckets: DataFrame, components: DataFrame) -> DataFrame:
@@ -273,9 +256,7 @@ def _remaining_links(members: DataFrame, items: DataFrame, how: Similarity) -> D
     def compare(tile: pa.Table) -> pa.Table:
         is_left = tile.column("side").to_numpy()
         ids, parts = tile.column("id").to_numpy(), tile.column("component").to_numpy()
-        raw = tile.column("elements").to_pylist()
-        offsets = np.concatenate([[0], np.cumsum([len(r) // 8 for r in raw])])
-        values = np.frombuffer(b"".join(raw), np.uint64)
+        offsets, values = how.sets(tile.column("text").combine_chunks())
         sizes, minima = np.diff(offsets), how.minima(offsets, values)
         right = np.flatnonzero(~is_left)
         links = []
@@ -291,13 +272,13 @@ def _remaining_links(members: DataFrame, items: DataFrame, how: Similarity) -> D
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    sets = full_sets(items, members.select("id").distinct(), how)
+    texts = _texts(items, members.select("id").distinct())
     block = lambda size: F.pmod(F.xxhash64("id"), F.ceil(F.col(size) / TILE)).cast("int")
     blocks = lambda size: F.explode(F.sequence(F.lit(0), (F.ceil(F.col(size) / TILE) - 1).cast("int")))
     left = members.filter("component != family").select(
         "family", "id", "component", F.lit(True).alias("side"), block("minor").alias("i"), blocks("n").alias("j"))
     right = members.select("family", "id", "component", F.lit(False).alias("side"), blocks("minor").alias("i"), block("n").alias("j"))
-    return left.union(right).join(sets, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
+    return left.union(right).join(texts, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_components(items: DataFrame, how: Similarity,
