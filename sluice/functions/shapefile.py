@@ -68,6 +68,8 @@ def read_dbf(data: bytes) -> list[dict[str, str]]:
     if len(data) < 32:
         raise ValueError("not a dBASE file")
     n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
+    if record_len == 0 or len(data) < header_len + n_records * record_len:
+        raise ValueError("the dBASE file is shorter than its header says")
     fields, pos = [], 32
     while pos + 32 <= header_len and data[pos] != 0x0D:
         name = _text(data[pos:pos + 11].split(b"\x00", 1)[0]).strip()

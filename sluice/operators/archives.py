@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import lzma
 import posixpath
 import struct
 import zipfile
@@ -23,6 +24,9 @@ from sluice import schemas
 from sluice.functions import shapefile
 
 CHUNK = 1 << 20
+# What zipfile, its decompressors and the layer decoders raise on damaged bytes.
+DAMAGE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, struct.error, OSError, ValueError, TypeError,
+          IndexError, EOFError, NotImplementedError, RuntimeError)
 
 
 def _member_rows(fpath, fname, content):
@@ -32,7 +36,7 @@ def _member_rows(fpath, fname, content):
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         infos = archive.infolist()
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, TypeError, EOFError):
+    except DAMAGE:
         return [corrupt]
     rows = []
     for info in infos:
@@ -44,7 +48,7 @@ def _member_rows(fpath, fname, content):
                 while chunk := member.read(CHUNK):
                     digest.update(chunk)
                     size += len(chunk)
-        except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, NotImplementedError, RuntimeError):
+        except DAMAGE:
             rows.append(dict(corrupt))
             continue
         rows.append(dict(base, member_path=info.filename, member_name=posixpath.basename(info.filename),
@@ -126,8 +130,7 @@ def decode_archive_layers(content: bytes, fname: str):
         if archive.testzip() is not None:
             return "corrupt", []
         pairs = _layer_members(archive, _stem(fname))
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, ValueError, TypeError, EOFError,
-            NotImplementedError, RuntimeError):
+    except DAMAGE:
         return "corrupt", []
     if not pairs:
         return "no_layer", []
@@ -136,8 +139,7 @@ def decode_archive_layers(content: bytes, fname: str):
         try:
             shapes = shapefile.read_shp(archive.read(shp))
             records = shapefile.read_dbf(archive.read(dbf))
-        except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, struct.error,
-                NotImplementedError, RuntimeError):
+        except DAMAGE:
             continue
         for i, wkb in enumerate(shapes):
             attrs = records[i] if i < len(records) else {}

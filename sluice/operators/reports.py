@@ -77,7 +77,7 @@ def pack_completeness(packs: DataFrame, validated: DataFrame, listing: DataFrame
     """One status line per discovered pack."""
     files = validated.filter(~F.col("isdir"))
     pack_of = files.select("fpath", "fname", "ctype", "is_valid", "size",
-                           F.when(F.col("ctype") == "std", F.col("fpath")).otherwise(_parent_of("fpath")).alias("pack_path"))
+                           F.when((F.col("ctype") == "std") & ~F.col("fpath").endswith("/std"), F.col("fpath")).otherwise(_parent_of("fpath")).alias("pack_path"))
     per = pack_of.groupBy("pack_path").agg(
         F.count(F.lit(1)).alias("n_files"), F.count_if("is_valid").alias("n_valid"),
         F.sum("size").alias("total_bytes"), F.count_distinct("ctype").alias("n_ctypes"))

@@ -62,6 +62,9 @@ def read_declared_csv(spark: SparkSession, paths: str | Sequence[str], fields: S
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
+# Outer blanks and empty strings survive a round trip; null has a mark of its own.
+_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N", "emptyValue": ""}
+
 EXPORT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("jurisd_osm_id", T.LongType()),
     T.StructField("pack_id", T.LongType()), T.StructField("fhash", T.StringType()),
@@ -77,22 +80,21 @@ def export_origins_csv(origins: DataFrame, path: str) -> str:
     """Write the catalog as headed CSV, every column, structs as JSON text.
 
     Each task writes its own part file with a header; the folder is the
-    export. Quotes inside values are doubled; NULL is an empty field and an
-    empty string is ``""``.
+    export. Quotes inside values are doubled; NULL is ``\\N`` and an empty
+    string an empty field.
     """
     out = origins.select(
         "id", "jurisd_osm_id", "pack_id", "fhash", "fname", "ctype", "is_valid", "is_open",
         F.to_json("fmeta", _JSON_OPTIONS).alias("fmeta"), F.to_json("config", _JSON_OPTIONS).alias("config"),
         "fversion")
-    (out.write.option("header", True).option("escape", '"').option("quoteAll", False)
+    (out.write.options(header=True, escape='"', **_EXACT)
      .mode("errorifexists").csv(path))
     return path
 
 
 def read_origins_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog export back with its declared column types."""
-    return (spark.read.schema(EXPORT_SCHEMA).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path))
+    return (spark.read.schema(EXPORT_SCHEMA).options(header=True, escape='"', multiLine=True, **_EXACT).csv(path))
 
 
 def current_registry(out_dir: str) -> str | None:

@@ -15,6 +15,8 @@ def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
         while path.startswith("//"):
             path = path[1:]
         return pafs.LocalFileSystem(), path
+    if uri.startswith(("s3a://", "s3n://")):  # Hadoop's names for what pyarrow calls s3
+        uri = f"s3://{uri[6:]}"
     if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), uri
