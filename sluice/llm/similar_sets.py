@@ -289,8 +289,9 @@ def similar_components(items: DataFrame, how: Similarity,
     ids, component being the smallest id that links reach. Rows of one id must
     have one text; null ids and empty sets link with nothing.
     """
-    ship_package(items.sparkSession)
-    checkpoint_root(items.sparkSession)
+    spark = items.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
     signed = set_signatures(items, how).persist(StorageLevel.DISK_ONLY)
     order = ["key", "near", "id"]
     buckets = (signed.filter("id is not null").select("id", "near", F.explode("keys").alias("key"))
@@ -298,6 +299,8 @@ def similar_components(items: DataFrame, how: Similarity,
                .mapInArrow(_neighbours, "key long, id long, previous long, first long, cut boolean").checkpoint())
     sizes = signed.select("id", "n_elements").checkpoint()
     signed.unpersist()
+    del signed
+    spark._jvm.System.gc()  # lets Spark delete the shuffle files of the band rows, the largest of all, before it goes on
     pairs = (buckets.select("id", F.explode(F.array("previous", "first")).alias("other")).filter("id != other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint())
     links = confirm(pairs, items, how).checkpoint()
