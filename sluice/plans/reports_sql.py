@@ -35,7 +35,7 @@ FROM inventory i LEFT JOIN digests d ON d.refpath = i.fpath AND d.file = i.fname
 WHERE NOT i.isdir GROUP BY i.fpath"""
 
 PACK_COMPLETENESS_SQL = "WITH " + VALIDATED + r""",
-vp AS (SELECT v.*, CASE WHEN ctype = 'std' THEN fpath ELSE regexp_extract(fpath, '^(.*)/[^/]*$', 1) END AS pack_path
+vp AS (SELECT v.*, CASE WHEN ctype = 'std' AND fpath NOT LIKE '%/std' THEN fpath ELSE regexp_extract(fpath, '^(.*)/[^/]*$', 1) END AS pack_path
        FROM validated v WHERE NOT isdir),
 mf AS (SELECT parent FROM listing WHERE NOT isdir AND name = 'sha256sum.txt')
 SELECT p.pack_path, p.pack_id, p.username,

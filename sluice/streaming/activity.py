@@ -10,6 +10,7 @@ batch whose folder was already committed is skipped), and summed on read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -64,28 +65,38 @@ def activity_deltas(stream: DataFrame) -> DataFrame:
         _first_sightings, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def write_batch_once(batch: DataFrame, folder: str) -> None:
+def committed_attempts(folder: str) -> dict[str, str]:
+    """For each batch folder under ``folder``, its first write that Spark committed."""
+    from pyarrow import fs as pafs
+
+    from sluice.sources import files
+    fs, base = files.filesystem(folder)
+    found = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
+    done = sorted(i.path.split("/")[-3:-1] for i in found if i.base_name == "_SUCCESS")
+    return {batch: f"{folder}/{batch}/{attempt}" for batch, attempt in reversed(done)}
+
+
+def write_batch_once(batch: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows unless a committed copy is already there.
 
-    A replayed batch has the same input and state, hence the same rows; its
-    folder appears only when Spark commits the write job.
+    A replayed batch has the same input and state, hence the same rows. Each
+    attempt has a folder of its own, so what a stopped attempt left is never
+    read along with the next one.
     """
-    from sluice.sources import files
-    if files.exists(f"{folder}/_SUCCESS"):
-        return
-    batch.write.mode("append").parquet(folder)
+    if f"batch={batch_id}" not in committed_attempts(out_dir):
+        batch.write.parquet(f"{out_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def start_activity_stream(spark: SparkSession, source_glob: str, out_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream; deltas land in ``{out_dir}/batch=N`` (overwritten on replay)."""
+    """Start the stream; deltas land in ``{out_dir}/batch=N/attempt=...``."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     stream = (spark.readStream.schema(schemas.UPLOAD_TREE)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{out_dir}/batch={batch_id}")
+        write_batch_once(batch, out_dir, batch_id)
 
     writer = (activity_deltas(stream).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -95,7 +106,8 @@ def start_activity_stream(spark: SparkSession, source_glob: str, out_dir: str, c
 
 def activity_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Sum the written deltas into (folder, day, n_new_files, new_bytes)."""
-    deltas = spark.read.schema(DELTA_SCHEMA + ", batch long").parquet(out_dir)
+    paths = list(committed_attempts(out_dir).values())
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], DELTA_SCHEMA)
     day = F.date_from_unix_date((F.col("day_micros") / F.lit(MICROS_PER_DAY)).cast("int"))
     return (deltas.groupBy("folder", day.alias("day"))
             .agg(F.sum("d_files").alias("n_new_files"), F.sum("d_bytes").alias("new_bytes"))

@@ -24,7 +24,7 @@ from sluice.operators import catalog as cat
 from sluice.plans.catalog import run_intake
 from sluice.session import run_folder
 from sluice.sources.catalog_table import AppendOnlyTable, OriginCatalog
-from sluice.streaming.activity import write_batch_once
+from sluice.sources import files
 
 
 def start_intake_stream(spark: SparkSession, tables_dir: str, source_glob: str, work_dir: str,
@@ -34,8 +34,9 @@ def start_intake_stream(spark: SparkSession, tables_dir: str, source_glob: str,
     catalog = OriginCatalog(spark, [f"{tables_dir.rstrip('/')}/origins.parquet"], f"{work_dir}/catalog-appends")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.select(*schemas.UPLOAD_TREE.fieldNames()),
-                         f"{seen.append_dir}/part-{batch_id:010d}")
+        folder = f"{seen.append_dir}/part-{batch_id:010d}"
+        if not files.exists(f"{folder}/_SUCCESS"):  # rows that a stopped attempt left are repeats, and the latest row of a path counts once
+            batch.select(*schemas.UPLOAD_TREE.fieldNames()).write.mode("append").parquet(folder)
         touched = checked_broadcast(batch.select(home_folder().alias("_home")).distinct())
         history = seen.read()
         rows = history.join(touched, history_home(history) == touched["_home"], "left_semi")
