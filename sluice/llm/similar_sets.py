@@ -33,7 +33,7 @@ from sluice.llm.word_lists import gather_lists, split_words, sums_between
 from sluice.session import checkpoint_root, ship_package
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CHUNK = 32_768  # elements hashed at a time, so that they stay in the processor's cache
+CHUNK = 65_536  # elements hashed at a time, so that they stay in the processor's cache
 TILE = 512  # members of one side of a tile
 
 
@@ -47,19 +47,27 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _runs(offsets: np.ndarray, units: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` units of each text; a shorter text is one run."""
     counts = np.diff(offsets)
-    sizes = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
-    ends = np.cumsum(sizes)
-    at = np.repeat(offsets[:-1] - (ends - sizes), sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
-    owner_length = np.repeat(np.minimum(counts, width), sizes)
-    values = np.zeros(len(at), np.uint64)
-    short = bool((owner_length < width).any())
-    for i in range(width):
-        if short:
-            here = owner_length > i
-            values[here] = values[here] * MIX + units[at[here] + i]
-        else:
-            values = values * MIX + units[at + i]
-    return np.concatenate([[0], ends]), mix(values + owner_length.astype(np.uint64))
+    ends = np.cumsum(np.where(counts >= width, counts - width + 1, np.minimum(counts, 1)))
+    # hash the run at every place of the joined texts, then leave out those that cross an end
+    places = max(0, len(units) - width + 1)
+    values = units[:places].copy()
+    for i in range(1, width):
+        values *= MIX
+        values += units[i:places + i]
+    inside = np.ones(places, bool)
+    for i in range(1, width):
+        crossing = offsets[1:] - i
+        inside[crossing[(crossing >= 0) & (crossing < places)]] = False
+    values = values[inside] + np.uint64(width)
+    short = np.flatnonzero((counts > 0) & (counts < width))
+    if len(short):
+        whole = np.zeros(len(short), np.uint64)
+        for i in range(width - 1):
+            here = counts[short] > i
+            whole[here] = whole[here] * MIX + units[offsets[:-1][short[here]] + i]
+        at = ends[short] - 1
+        values = np.insert(values, at - np.arange(len(at)), whole + counts[short].astype(np.uint64))
+    return np.concatenate([[0], ends]), mix(values)
 
 
 def word_shingles(width: int) -> Callable:
@@ -144,8 +152,8 @@ class Similarity:
         return keys.view(np.int64)
 
 
-def _batches(batch: pa.RecordBatch, characters: int = 3_000_000) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with a bounded amount of text each (or one row)."""
+def _batches(batch: pa.RecordBatch, characters: int = 250_000) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with a bounded amount of text each (or one row), small enough for the processor's cache."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
