@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import union_find
-from sluice.llm.similar_sets import Similarity, character_shingles, similar_components
+from sluice.llm.similar_sets import Similarity, character_shingles, free_shuffle_files, similar_components
 
 
 def _lines(text: Column) -> Column:
@@ -36,6 +36,7 @@ def without_near_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     place = F.struct("doc_id", "version", "line_no")
     found = (lines.select("id", place.alias("place")).join(components, "id", "left")
              .select(F.coalesce("component", "id").alias("component"), "place")).checkpoint()
+    free_shuffle_files(docs.sparkSession)
     firsts = (found.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
     removed = (found.join(firsts, "component").filter("place != first").groupBy("place.doc_id", "place.version")

@@ -18,6 +18,7 @@ or one of them already hangs together with the other.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import star_components
@@ -289,6 +290,12 @@ def _remaining_links(members: DataFrame, items: DataFrame, how: Similarity) -> D
     return left.union(right).join(texts, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now: it does so once nothing refers to them any more."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def similar_components(items: DataFrame, how: Similarity,
                        components: Callable[[DataFrame], DataFrame] = star_components) -> tuple[DataFrame, DataFrame]:
     """Sizes and components of the similar texts in ``items`` (id, text).
@@ -308,14 +315,17 @@ def similar_components(items: DataFrame, how: Similarity,
     sizes = signed.select("id", "n_elements").checkpoint()
     signed.unpersist()
     del signed
-    spark._jvm.System.gc()  # lets Spark delete the shuffle files of the band rows, the largest of all, before it goes on
+    free_shuffle_files(spark)
     pairs = (buckets.select("id", F.explode(F.array("previous", "first")).alias("other")).filter("id != other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint())
     links = confirm(pairs, items, how).checkpoint()
+    free_shuffle_files(spark)
     found = components(links)
     members = _open_families(buckets, found).checkpoint()
+    free_shuffle_files(spark)
     if not members.isEmpty():
         more = _remaining_links(members, items, how).checkpoint()
+        free_shuffle_files(spark)
         if not more.isEmpty():
             found = components(links.union(more))
     return sizes, found
