@@ -104,10 +104,11 @@ def registry_gaps(packs: DataFrame, registry: DataFrame) -> DataFrame:
         "pack_id", F.lit("unregistered").alias("status"), "folder_user", F.lit(None).cast("string").alias("user_resp"))
     no_folder = reg1.join(folders, "pack_id", "left_anti").select(
         "pack_id", F.lit("no_folder"), F.lit(None).cast("string"), "user_resp")
-    other = (folders.join(reg, "pack_id")
-             .filter(F.col("user_resp") != F.col("folder_user"))
-             .groupBy("pack_id", "folder_user").agg(F.min("user_resp").alias("user_resp"))
-             .select("pack_id", F.lit("other_user"), "folder_user", "user_resp"))
+    # every folder counts: one pack number may stand in the folders of several users
+    users = packs.select("pack_id", F.col("username").alias("folder_user")).distinct()
+    other = (users.join(reg, "pack_id").filter(F.col("user_resp") != F.col("folder_user"))
+             .groupBy("pack_id").agg(F.min(F.struct("folder_user", "user_resp")).alias("first"))
+             .select("pack_id", F.lit("other_user"), "first.folder_user", "first.user_resp"))
     return unregistered.union(no_folder).union(other)
 
 

@@ -57,8 +57,8 @@ WHERE f.pack_id NOT IN (SELECT pack_id FROM reg)
 UNION ALL
 SELECT r.pack_id, 'no_folder', NULL, r.user_resp FROM reg r WHERE r.pack_id NOT IN (SELECT pack_id FROM folders)
 UNION ALL
-SELECT f.pack_id, 'other_user', f.folder_user, r.user_resp FROM folders f JOIN reg r ON r.pack_id = f.pack_id
-WHERE r.user_resp <> f.folder_user"""
+SELECT pack_id, 'other_user', username, user_resp FROM packs JOIN donated_packs USING (pack_id) WHERE user_resp <> username
+QUALIFY row_number() OVER (PARTITION BY pack_id ORDER BY username, user_resp) = 1"""
 
 DONOR_CONTRIBUTIONS_SQL = "WITH " + VALIDATED + r""",
 reg AS (SELECT DISTINCT pack_id, donor_id FROM donated_packs),
