@@ -191,13 +191,16 @@ def set_signatures(items: DataFrame, how: Similarity) -> DataFrame:
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of buckets with several members, with the member before and the bucket's first one.
 
-    The buckets at either end of a batch may go on elsewhere: they are marked
-    ``cut`` and kept even with one member.
+    Repeated rows of one id lie next to each other and count once. The buckets
+    at either end of a batch may go on elsewhere: they are marked ``cut`` and
+    kept even with one member.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
         keys, ids = batch.column("key").to_numpy(), batch.column("id").to_numpy()
+        new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+        keys, ids = keys[new], ids[new]
         starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
         lengths = np.diff(np.append(starts, len(keys)))
         cut = np.zeros(len(starts), bool)
