@@ -217,8 +217,8 @@ def _texts(items: DataFrame, wanted: DataFrame) -> DataFrame:
     return items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi").dropDuplicates(["id"])
 
 
-def confirm(pairs: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def confirm(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough. ``texts`` has each of their ids once."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -231,7 +231,6 @@ def confirm(pairs: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
                     good.append(common > 0 and 100 * common >= how.percent * (len(x) + len(y) - common))
                 yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    texts = _texts(items, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     left, right = texts.select(F.col("id").alias("a"), "text"), texts.select(F.col("id").alias("b"), F.col("text").alias("other_text"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other_text").mapInArrow(compare, "a long, b long")
 
@@ -255,7 +254,7 @@ def _open_families(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return found.join(sizes, "family")
 
 
-def _remaining_links(members: DataFrame, items: DataFrame, how: Similarity) -> DataFrame:
+def _remaining_links(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """Links (a, b) between members outside their family's main component and all others of the family.
 
     Members meet in tiles. Within a tile, minima tell which pairs are worth a
@@ -284,7 +283,6 @@ def _remaining_links(members: DataFrame, items: DataFrame, how: Similarity) -> D
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    texts = _texts(items, members.select("id").distinct())
     block = lambda size: F.pmod(F.xxhash64("id"), F.ceil(F.col(size) / TILE)).cast("int")
     blocks = lambda size: F.explode(F.sequence(F.lit(0), (F.ceil(F.col(size) / TILE) - 1).cast("int")))
     left = members.filter("component != family").select(
@@ -321,13 +319,17 @@ def similar_components(items: DataFrame, how: Similarity,
     free_shuffle_files(spark)
     pairs = (buckets.select("id", F.explode(F.array("previous", "first")).alias("other")).filter("id != other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint())
-    links = confirm(pairs, items, how).checkpoint()
+    # whatever may be compared later too: the ids of pairs, and those whose bucket may go on in another batch
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(buckets.filter("cut").select("id"))
+    texts = _texts(items, compared.distinct()).checkpoint()
+    free_shuffle_files(spark)
+    links = confirm(pairs, texts, how).checkpoint()
     free_shuffle_files(spark)
     found = components(links)
     members = _open_families(buckets, found).checkpoint()
     free_shuffle_files(spark)
     if not members.isEmpty():
-        more = _remaining_links(members, items, how).checkpoint()
+        more = _remaining_links(members, texts, how).checkpoint()
         free_shuffle_files(spark)
         if not more.isEmpty():
             found = components(links.union(more))
