@@ -291,6 +291,17 @@ def _remaining_links(members: DataFrame, texts: DataFrame, how: Similarity) -> D
     return left.union(right).join(texts, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def _joined(found: DataFrame, links: DataFrame, components: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components ``found`` after more ``links``, worked out between whole components and not between all ids again."""
+    for end in ("a", "b"):
+        of = found.select(F.col("id").alias(end), F.col("component").alias("of"))
+        links = links.join(of, end, "left").withColumn(end, F.coalesce("of", end)).drop("of")
+    merged = components(links.checkpoint()).checkpoint()
+    moved = merged.select(F.col("id").alias("component"), F.col("component").alias("to"))
+    return (found.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+            .union(merged.join(found, "id", "left_anti").select("id", "component")))
+
+
 def free_shuffle_files(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now: it does so once nothing refers to them any more."""
     gc.collect()
@@ -332,5 +343,5 @@ def similar_components(items: DataFrame, how: Similarity,
         more = _remaining_links(members, texts, how).checkpoint()
         free_shuffle_files(spark)
         if not more.isEmpty():
-            found = components(links.union(more))
+            found = _joined(found, more, components).checkpoint()
     return sizes, found

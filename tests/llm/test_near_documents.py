@@ -74,3 +74,15 @@ def test_components(spark):
         assert got == {i: c for i, c in want.items() if i in got}
         assert {i for a, b in links if a != b for i in (a, b)} <= set(got)
         assert method(table.limit(0)).count() == 0
+
+
+def test_later_links_join_whole_components(spark):
+    rng = random.Random(4)
+    first, later = ([(rng.randrange(60), rng.randrange(60)) for _ in range(n)] for n in (25, 15))
+    found = union_find(spark.createDataFrame(first, "a long, b long"))
+    for components in (star_components, union_find):
+        joined = similar_sets._joined(found, spark.createDataFrame(later, "a long, b long"), components).collect()
+        want = brute_components(first + later, range(60))
+        assert len({r.id for r in joined}) == len(joined)
+        assert all(want[r.id] == r.component for r in joined)
+        assert {i for link in first + later if link[0] != link[1] for i in link} <= {r.id for r in joined}
