@@ -1,8 +1,8 @@
 """Ready-made jobs over the Parquet tables of one folder: ``job(spark, tables_dir)``.
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding). Jobs that write files do so in a fresh folder under the session's
+(doc_id, quality), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
+embedding) and ``benchmark`` (item_id, text). Jobs that write files do so in a fresh folder under the session's
 checkpoint folder. Tokenizer files come from the folder that the environment
 variable TOKENIZER_DIR names.
 """
@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.exact_copies import copies_of_texts, write_text_index
+from sluice.llm.lexical_search import search_documents
 from sluice.llm.mixing import mix_sources
 from sluice.llm.near_documents import near_duplicate_documents
 from sluice.llm.near_lines import without_near_lines
@@ -21,6 +23,7 @@ from sluice.llm.near_vectors import near_duplicate_vectors
 from sluice.llm.piece_encoding import encode_pieces
 from sluice.llm.quality import score_documents, train_quality_model
 from sluice.llm.sharding import shard_documents
+from sluice.llm.token_alignment import align_tokenizers
 from sluice.llm.token_records import read_token_records, write_token_records
 from sluice.llm.vector_search import top_inner_products
 from sluice.llm.web_archive import read_archive, write_archive
@@ -93,3 +96,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best inner products for every fiftieth embedding id."""
     return top_inner_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most."""
+    return copies_of_texts(write_text_index(_table(spark, tables_dir, "documents"), run_folder(spark, "text-index")))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model meet in every document."""
+    return align_tokenizers(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                            tokenizer_file("piece_bpe_32k.model"), run_folder(spark, "token-alignment"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test data."""
+    return search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 10,
+                            run_folder(spark, "benchmark-matches"))

@@ -30,11 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import star_components
-from sluice.llm.word_lists import gather_lists, split_words, sums_between
+from sluice.llm.word_lists import gather_lists, split_words, sums_between, text_batches
 from sluice.session import checkpoint_root, ship_package
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 65_536  # elements hashed at a time, so that they stay in the processor's cache
+PIECE = 250_000  # bytes of text whose sets are built at a time, for the same reason
 TILE = 512  # members of one side of a tile
 
 
@@ -153,17 +154,6 @@ class Similarity:
         return keys.view(np.int64)
 
 
-def _batches(batch: pa.RecordBatch, characters: int = 250_000) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with a bounded amount of text each (or one row), small enough for the processor's cache."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        before = int(ends[start - 1]) if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + characters, "right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def set_signatures(items: DataFrame, how: Similarity) -> DataFrame:
     """(id, n_elements, near, keys) per row of ``items`` (id, text); an empty set has no keys.
 
@@ -172,7 +162,7 @@ def set_signatures(items: DataFrame, how: Similarity) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _batches(whole):
+            for batch in text_batches(whole, PIECE):
                 offsets, values = how.sets(batch.column("text"))
                 sizes = np.diff(offsets)
                 full = sizes > 0
@@ -222,7 +212,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _batches(whole):
+            for batch in text_batches(whole, PIECE):
                 (starts_a, values_a), (starts_b, values_b) = how.sets(batch.column("text")), how.sets(batch.column("other_text"))
                 good = []
                 for i in range(batch.num_rows):

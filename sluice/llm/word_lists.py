@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +31,17 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
     return offsets, encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary
 
 
+def text_batches(batch: pa.RecordBatch, characters: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most so many bytes of ``text`` each, or one longer row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = int(ends[start - 1]) if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + characters, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def gather_lists(offsets: np.ndarray, values: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate lists ``picks`` of a ragged table: (their lengths, their values)."""
     lengths = (offsets[1:] - offsets[:-1])[picks]
