@@ -19,7 +19,7 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 80)
     whose component is null. Rows with one doc_id count as one document.
     """
     how = Similarity(word_shingles(width), rows=5, bands=40, percent=percent)
-    sizes, components = similar_components(docs.select(F.col("doc_id").alias("id"), "text"), how)
+    sizes, components, _ = similar_components(docs.select(F.col("doc_id").alias("id"), "text"), how)
     component = F.coalesce("component", "id")
     return (sizes.join(components, "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n_elements").cast("long").alias("n_shingles"),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import union_find
-from sluice.llm.similar_sets import Similarity, character_shingles, free_shuffle_files, similar_components
+from sluice.llm.scratch import Scratch
+from sluice.llm.similar_sets import Similarity, character_shingles, similar_components
 
 
 def _lines(text: Column) -> Column:
@@ -24,22 +25,25 @@ def without_near_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     always stay; null texts stay null. Equal rows get equal texts.
 
     64 hash minima in 16 bands leave out a pair at exactly 80 % with
-    probability 2e-4 and one at 90 % with 7e-8. Lines are told apart by 64-bit
-    hashes of their text.
+    probability 2e-4 and one at 90 % with 7e-8. Lines are told apart by two
+    64-bit hashes of their text.
     """
     # line ids and places are narrow, so texts themselves are shuffled only once, at the end
     places = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
     lines = places.filter(F.length(F.trim("line")) > 0).withColumn("id", F.xxhash64("line"))
+    check = lambda line: F.xxhash64(F.lit(1), line)
     how = Similarity(character_shingles(7), rows=4, bands=16, percent=percent)
-    _, components = similar_components(lines.select("id", F.col("line").alias("text")), how, union_find)
+    similar = similar_components(lines.select("id", F.col("line").alias("text")), how, union_find, once=True)
+    # a line joins a component only if both of its hashes are those of the text compared
+    linked = similar.components.join(similar.texts.select("id", check(F.col("text")).alias("check")), "id")
 
     place = F.struct("doc_id", "version", "line_no")
-    found = (lines.select("id", place.alias("place")).join(components, "id", "left")
-             .select(F.coalesce("component", "id").alias("component"), "place")).checkpoint()
-    free_shuffle_files(docs.sparkSession)
-    firsts = (found.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    found = Scratch(docs.sparkSession, "near-lines").save("places", lines.select("id", check(F.col("line")).alias("check"), place.alias("place"))
+            .join(linked, ["id", "check"], "left")
+            .select(F.coalesce("component", "id").alias("component"), F.when(F.col("component").isNull(), F.col("check")).otherwise(0).alias("alone"), "place"))
+    firsts = (found.groupBy("component", "alone").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
-    removed = (found.join(firsts, "component").filter("place != first").groupBy("place.doc_id", "place.version")
+    removed = (found.join(firsts, ["component", "alone"]).filter("place != first").groupBy("place.doc_id", "place.version")
                .agg(F.collect_set("place.line_no").alias("removed")))
 
     all_lines = _lines(F.col("row.text"))

@@ -7,7 +7,8 @@ keys; two sets of similarity s share one band with probability s ** rows.
    large share of all rows spreads over many tasks. Each row becomes a
    candidate with the row before it and with the first of its bucket: a number
    of pairs that grows with the rows, not with their square.
-2. Candidates are confirmed on the full sets, and links give components.
+2. Candidates whose hash minima agree are confirmed on the full sets, and links
+   give components.
 3. Buckets whose members still lie in several components are the ones where a
    link could be missing. Their members outside the main component meet all
    the others in tiles of bounded size, which pass on confirmed links alone.
@@ -18,20 +19,20 @@ or one of them already hangs together with the other.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import star_components
+from sluice.llm.scratch import Scratch
 from sluice.llm.word_lists import gather_lists, split_words, sums_between, text_batches
-from sluice.session import checkpoint_root, ship_package
+from sluice.session import ship_package
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 65_536  # elements hashed at a time, so that they stay in the processor's cache
@@ -125,6 +126,12 @@ class Similarity:
         sizes = sums_between(new, offsets)
         return np.concatenate([[0], np.cumsum(sizes)]), values[new]
 
+    @property
+    def least_agreement(self) -> float:
+        """Hash minima that must agree; of similar pairs, fewer agree once in tens of millions."""
+        n, p = self.rows * self.bands, self.percent / 100
+        return n * (p - 5.5 * (p * (1 - p) / n) ** 0.5)
+
     def minima(self, offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Hash minima of non-empty sets, one row per set."""
         rng = np.random.default_rng(self.seed)
@@ -154,14 +161,17 @@ class Similarity:
         return keys.view(np.int64)
 
 
-def set_signatures(items: DataFrame, how: Similarity) -> DataFrame:
+def set_signatures(items: DataFrame, how: Similarity, once: bool = False) -> DataFrame:
     """(id, n_elements, near, keys) per row of ``items`` (id, text); an empty set has no keys.
 
-    ``near`` sorts similar sets close to each other within a bucket.
+    ``near`` sorts similar sets close to each other within a bucket. With
+    ``once``, rows of one id that arrive together are signed once.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            if once:
+                whole = whole.take(pa.array(np.sort(np.unique(whole.column("id").to_numpy(), return_index=True)[1])))
             for batch in text_batches(whole, PIECE):
                 offsets, values = how.sets(batch.column("text"))
                 sizes = np.diff(offsets)
@@ -202,9 +212,42 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names=["key", "id", "previous", "first", "cut"])
 
 
-def _texts(items: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(id, text) of the wanted ids, once per id. Texts are shipped rather than their sets, which are several times larger."""
-    return items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+def _sketched_texts(items: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
+    """(id, text, sketch) of the wanted ids, once per id; the sketch holds the hash minima.
+
+    Texts are shipped rather than their sets, which are several times larger.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_batches(whole, PIECE)):
+            minima = np.ascontiguousarray(how.minima(*how.sets(batch.column("text"))))
+            rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * minima.shape[1]), len(minima), [None, pa.py_buffer(minima)])
+            yield batch.append_column("sketch", rows.cast(pa.binary()))
+
+    texts = items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    return texts.mapInArrow(sketch, "id long, text string, sketch binary")
+
+
+def _minima(sketches: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.stack([np.frombuffer(x, np.uint32) for x in sketches.to_pylist()])
+
+
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with the ``column`` of both ids."""
+    left, right = (texts.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")) for end in "ab")
+    return pairs.select("a", "b").join(left, "a").join(right, "b")
+
+
+def verify_signatures(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+    """The pairs (a, b) of which enough hash minima agree. ``texts`` has each of their ids once."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                agree = (_minima(batch.column("sketch_a")) == _minima(batch.column("sketch_b"))).sum(axis=1)
+                yield batch.select(["a", "b"]).filter(pa.array(agree >= how.least_agreement))
+
+    return _with_both(pairs, texts, "sketch").mapInArrow(compare, "a long, b long")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
@@ -212,8 +255,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_batches(whole, PIECE):
-                (starts_a, values_a), (starts_b, values_b) = how.sets(batch.column("text")), how.sets(batch.column("other_text"))
+            for batch in text_batches(whole.rename_columns(["text" if c == "text_a" else c for c in whole.schema.names]), PIECE):
+                (starts_a, values_a), (starts_b, values_b) = how.sets(batch.column("text")), how.sets(batch.column("text_b"))
                 good = []
                 for i in range(batch.num_rows):
                     x, y = values_a[starts_a[i]:starts_a[i + 1]], values_b[starts_b[i]:starts_b[i + 1]]
@@ -221,11 +264,10 @@ def confirm(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
                     good.append(common > 0 and 100 * common >= how.percent * (len(x) + len(y) - common))
                 yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    left, right = texts.select(F.col("id").alias("a"), "text"), texts.select(F.col("id").alias("b"), F.col("text").alias("other_text"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other_text").mapInArrow(compare, "a long, b long")
+    return _with_both(pairs, texts, "text").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _open_families(buckets: DataFrame, components: DataFrame) -> DataFrame:
+def _open_families(buckets: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """Members (family, id, component, n, minor) of buckets that may still hide a link.
 
     A bucket belongs to the family of its largest component; ``n`` counts the
@@ -239,32 +281,41 @@ def _open_families(buckets: DataFrame, components: DataFrame) -> DataFrame:
     open_keys = (parts.groupBy("key").agg(
         F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("family"),
         F.max("cut").alias("cut")).filter("n > most and (n > 3 or cut)").select("key", "family"))
-    found = members.join(open_keys, "key").select("family", "id", "component").distinct().checkpoint()
+    found = scratch.save("open", members.join(open_keys, "key").select("family", "id", "component").distinct())
     sizes = found.groupBy("family").agg(F.count("*").alias("n"), F.count_if(F.col("component") != F.col("family")).alias("minor"))
     return found.join(sizes, "family")
 
 
-def _remaining_links(members: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+def _remaining_links(members: DataFrame, texts: DataFrame, how: Similarity, scratch: Scratch) -> DataFrame:
     """Links (a, b) between members outside their family's main component and all others of the family.
 
-    Members meet in tiles. Within a tile, minima tell which pairs are worth a
-    look at their full sets. One link to each other component is enough.
+    Members meet in tiles, at first with their hash minima alone. Only those
+    that agree with a member of another component come back with their texts,
+    to have their full sets compared. One link to each other component is enough.
     """
-    n = how.rows * how.bands
-    p = how.percent / 100
-    least = n * (p - 5.5 * (p * (1 - p) / n) ** 0.5)  # fewer agree once in tens of millions of similar pairs
+
+    def looks(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        """Rows of the left side, each with the rows on the right that it agrees with."""
+        is_left, parts = tile.column("side").to_numpy(), tile.column("component").to_numpy()
+        minima, right = _minima(tile.column("sketch")), np.flatnonzero(~is_left)
+        others, right_parts = minima[right], parts[right]
+        for i in np.flatnonzero(is_left):
+            look = right[(right_parts != parts[i]) & ((others == minima[i]).sum(axis=1) >= how.least_agreement)]
+            if len(look):
+                yield i, look
+
+    def sift(tile: pa.Table) -> pa.Table:
+        hit = np.zeros(tile.num_rows, bool)
+        for i, look in looks(tile):
+            hit[i] = hit[look] = True
+        return tile.drop_columns(["sketch"]).filter(pa.array(hit))
 
     def compare(tile: pa.Table) -> pa.Table:
-        is_left = tile.column("side").to_numpy()
         ids, parts = tile.column("id").to_numpy(), tile.column("component").to_numpy()
         offsets, values = how.sets(tile.column("text").combine_chunks())
-        sizes, minima = np.diff(offsets), how.minima(offsets, values)
-        right = np.flatnonzero(~is_left)
+        sizes = np.diff(offsets)
         links = []
-        for i in np.flatnonzero(is_left):
-            look = right[(parts[right] != parts[i]) & ((minima[right] == minima[i]).sum(axis=1) >= least)]
-            if not len(look):
-                continue
+        for i, look in looks(tile):
             own = values[offsets[i]:offsets[i + 1]]
             counts, others = gather_lists(offsets, values, look)
             common = sums_between(own[np.searchsorted(own, others) % len(own)] == others, np.concatenate([[0], np.cumsum(counts)]))
@@ -278,7 +329,12 @@ def _remaining_links(members: DataFrame, texts: DataFrame, how: Similarity) -> D
     left = members.filter("component != family").select(
         "family", "id", "component", F.lit(True).alias("side"), block("minor").alias("i"), blocks("n").alias("j"))
     right = members.select("family", "id", "component", F.lit(False).alias("side"), blocks("minor").alias("i"), block("n").alias("j"))
-    return left.union(right).join(texts, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
+    tiles = left.union(right)
+    schema = "family long, id long, component long, side boolean, i int, j int"
+    sifted = scratch.save("sifted", tiles.join(texts.select("id", "sketch"), "id")
+                          .select("family", "id", "component", "side", "i", "j", "sketch")
+                          .groupBy("family", "i", "j").applyInArrow(sift, schema))
+    return sifted.join(texts, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def _joined(found: DataFrame, links: DataFrame, components: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -286,52 +342,49 @@ def _joined(found: DataFrame, links: DataFrame, components: Callable[[DataFrame]
     for end in ("a", "b"):
         of = found.select(F.col("id").alias(end), F.col("component").alias("of"))
         links = links.join(of, end, "left").withColumn(end, F.coalesce("of", end)).drop("of")
-    merged = components(links.checkpoint()).checkpoint()
+    merged = components(links)
     moved = merged.select(F.col("id").alias("component"), F.col("component").alias("to"))
     return (found.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
             .union(merged.join(found, "id", "left_anti").select("id", "component")))
 
 
-def free_shuffle_files(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now: it does so once nothing refers to them any more."""
-    gc.collect()
-    spark._jvm.System.gc()
+class SimilarTexts(NamedTuple):
+    """Sizes (id, n_elements) of every row, components (id, component) of the linked ids, and the compared texts (id, text)."""
+
+    sizes: DataFrame
+    components: DataFrame
+    texts: DataFrame
 
 
-def similar_components(items: DataFrame, how: Similarity,
-                       components: Callable[[DataFrame], DataFrame] = star_components) -> tuple[DataFrame, DataFrame]:
-    """Sizes and components of the similar texts in ``items`` (id, text).
+def similar_components(items: DataFrame, how: Similarity, components: Callable[[DataFrame], DataFrame] = star_components,
+                       once: bool = False) -> SimilarTexts:
+    """Find the similar texts in ``items`` (id, text) and what their links connect.
 
-    Returns (id, n_elements) of every row and (id, component) of the linked
-    ids, component being the smallest id that links reach. Rows of one id must
-    have one text; null ids and empty sets link with nothing.
+    A component is named by the smallest id that links reach. Rows of one id
+    must have one text; with ``once`` some of them may be missing in the
+    sizes. Null ids and empty sets link with nothing.
     """
     spark = items.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
-    signed = set_signatures(items, how).persist(StorageLevel.DISK_ONLY)
+    scratch = Scratch(spark, "similar-sets")
+    signed = scratch.save("signed", set_signatures(items, how, once))
     order = ["key", "near", "id"]
-    buckets = (signed.filter("id is not null").select("id", "near", F.explode("keys").alias("key"))
-               .repartitionByRange(*order).sortWithinPartitions(*order).select("key", "id")
-               .mapInArrow(_neighbours, "key long, id long, previous long, first long, cut boolean").checkpoint())
-    sizes = signed.select("id", "n_elements").checkpoint()
-    signed.unpersist()
-    del signed
-    free_shuffle_files(spark)
-    pairs = (buckets.select("id", F.explode(F.array("previous", "first")).alias("other")).filter("id != other")
-             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint())
+    buckets = scratch.save("buckets", signed.filter("id is not null").select("id", "near", F.explode("keys").alias("key"))
+                           .repartitionByRange(*order).sortWithinPartitions(*order).select("key", "id")
+                           .mapInArrow(_neighbours, "key long, id long, previous long, first long, cut boolean"))
+    sizes = scratch.save("sizes", signed.select("id", "n_elements"))
+    scratch.drop("signed")
+    pairs = scratch.save("pairs", buckets.select("id", F.explode(F.array("previous", "first")).alias("other")).filter("id != other")
+                         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     # whatever may be compared later too: the ids of pairs, and those whose bucket may go on in another batch
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(buckets.filter("cut").select("id"))
-    texts = _texts(items, compared.distinct()).checkpoint()
-    free_shuffle_files(spark)
-    links = confirm(pairs, texts, how).checkpoint()
-    free_shuffle_files(spark)
-    found = components(links)
-    members = _open_families(buckets, found).checkpoint()
-    free_shuffle_files(spark)
+    texts = scratch.save("texts", _sketched_texts(items, compared.distinct(), how))
+    likely = scratch.save("likely", verify_signatures(pairs, texts, how))
+    found = components(confirm(likely, texts, how))
+    members = scratch.save("members", _open_families(buckets, found, scratch))
+    scratch.drop("buckets", "pairs", "likely", "open")
     if not members.isEmpty():
-        more = _remaining_links(members, texts, how).checkpoint()
-        free_shuffle_files(spark)
+        more = scratch.save("more", _remaining_links(members, texts, how, scratch))
         if not more.isEmpty():
-            found = _joined(found, more, components).checkpoint()
-    return sizes, found
+            found = scratch.save("joined", _joined(found, more, components))
+    return SimilarTexts(sizes, found, texts.select("id", "text"))
