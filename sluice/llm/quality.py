@@ -187,7 +187,7 @@ def quality_score(model: QualityModel) -> Column:
     def score(text: pa.Array, language: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
         return pa.array(model.scores(*features(text, language, source, n_chars)))
 
-    blank = F.coalesce(F.length(F.trim("text")), F.lit(0)) == 0
+    blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     return F.when(blank, 0.0).otherwise(score("text", "lang", "source", "n_chars"))
 
 

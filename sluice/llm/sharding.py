@@ -32,14 +32,22 @@ def assign_slots(sizes: dict[int, int], shards: int) -> Map:
 def rebalance(slots: Map, sizes: dict[int, int], shards: int, tolerance: float = 0.01) -> Map:
     """An edited map whose shards differ from their mean by ``tolerance`` at most, if slots allow it.
 
-    Slots move one at a time from the fullest to the emptiest shard, always the
-    one that evens out the two best; all others stay where they are.
+    If there are fewer shards than before, the slots of those that went move to
+    the emptiest ones, largest first. Then slots move one at a time from the
+    fullest to the emptiest shard, always the one that evens out the two best;
+    all others stay where they are.
     """
     slots = dict(slots)
     held = [0] * shards
     members: list[set[int]] = [set() for _ in range(shards)]
+    homeless = sorted((s for s, shard in slots.items() if shard >= shards), key=lambda s: (-sizes.get(s, 0), s))
+    for slot, shard in slots.items():
+        if shard < shards:
+            held[shard] += sizes.get(slot, 0)
+    for slot in homeless:
+        slots[slot] = min(range(shards), key=lambda shard: (held[shard], shard))
+        held[slots[slot]] += sizes.get(slot, 0)
     for slot, shard in slots.items():
-        held[shard] += sizes.get(slot, 0)
         members[shard].add(slot)
     mean = sum(held) / shards
     while True:

@@ -11,6 +11,8 @@ from sluice.session import checkpoint_root, ship_package
 
 BLOCK = 32_768  # queries, or vectors of a shard, that meet in one task
 TILE = 4_096  # vectors of one matrix product
+LIMIT = 2**63 - 1  # the greatest score, and with a minus the smallest
+FITS = 2.0**63 * (1 - 1e-9)
 FAN_IN = 8  # lists merged at a time
 
 
@@ -30,9 +32,11 @@ def _tile_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
         keys[query_ids[:, None] == ids[None, :]] = -np.inf
         best = np.argpartition(-keys, min(k, width) - 1, axis=1)[:, :k]
     else:
-        if largest >= 2**63:
-            raise OverflowError("inner products do not fit 64 bits")
-        scores = queries.astype(np.int64) @ vectors.astype(np.int64).T
+        # 64-bit products wrap around, and back for every score that fits; others stop at the limit
+        with np.errstate(all="ignore"):
+            scores = queries.astype(np.int64) @ vectors.astype(np.int64).T
+            about = np.nan_to_num(queries @ vectors.T)
+        scores = np.where(np.abs(about) < FITS, scores, np.where(about > 0, LIMIT, -LIMIT))
         own = query_ids[:, None] == ids[None, :]
         best = np.lexsort((np.broadcast_to(np.arange(width), scores.shape), -scores, own), axis=1)[:, :k]
     rows = np.repeat(np.arange(len(queries)), best.shape[1])
@@ -50,14 +54,17 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, scale: floa
     of all shards merge in a tree. Returns query_id, rank (from 1), vec_id and
     score; equal scores go by the smaller vec_id. Vectors that are null or
     empty or hold null or non-finite components take no part, nor do rows
-    without vec_id; vectors of different lengths do not meet.
+    without vec_id; vectors of different lengths do not meet. Rows of one
+    vec_id count once, with the smallest vector. Scores beyond 64 bits count as
+    the limit.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
     good = (vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
             .select(F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("asks"),
-                    F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v")))
+                    F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"))
+            .groupBy("vec_id").agg(F.max("asks").alias("asks"), F.min("v").alias("v")))
     n, asking = good.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-n // BLOCK)), max(1, -(-asking // BLOCK))
     shards = max(shards, min(n // 1_000 + 1, spark.sparkContext.defaultParallelism))

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.llm.mixing import mix_sources, source_targets
 from sluice.llm.sharding import SLOTS, load_map, rebalance, shard_documents
@@ -29,6 +30,11 @@ def test_shards(spark, tmp_path):
     first, second = load_map(spark, folder, 1), load_map(spark, folder)
     assert 0 < sum(first[s] != second[s] for s in range(SLOTS)) < SLOTS / 10
     assert rebalance(second, {}, 17) == second
+    # fewer shards: those that stay take the slots of the others
+    shrunk = Counter({r.shard: r.bytes for r in shard_documents(docs, 12, folder).groupBy("shard").agg(F.sum("size").alias("bytes")).collect()})
+    assert set(shrunk) == set(range(12)) and max(shrunk.values()) < 1.03 * min(shrunk.values())
+    third = load_map(spark, folder)
+    assert sum(third[s] != second[s] for s in range(SLOTS) if second[s] < 12) < SLOTS / 10
     assert shard_documents(docs.limit(0), 16, str(tmp_path / "none")).count() == 0
 
 

@@ -65,3 +65,11 @@ def test_top_lists_match_all_pairs(spark, monkeypatch):
     big = spark.createDataFrame([(0, [2.0 ** 20, 1.0]), (1, [2.0 ** 20, 3.0]), (2, [2.0 ** 20, 3.0])], "vec_id long, embedding array<double>")
     assert [r.vec_id for r in top_inner_products(big, F.col("vec_id") == 0, 2).orderBy("rank").collect()] == [1, 2]
     assert top_inner_products(table.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_repeated_rows_and_huge_components(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3.0, 0.0]), (2, [2.0, 5.0]), (3, [1e9, 0.0]), (4, [1e17, 1.0])]
+    got = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(0, 3), 9, scale=1.0).collect()
+    lists = {q: [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 3)}
+    assert lists[0] == [(4, 10**17), (3, 10**9), (1, 3), (2, 2)]
+    assert lists[3] == [(4, 2**63 - 1), (1, 3 * 10**9), (2, 2 * 10**9), (0, 10**9)]
