@@ -29,7 +29,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep each line once; documents of which no line is left go, and n_chars follows the text."""
+    """Keep each line once; documents of which no line is left go, and n_chars follows the text.
+
+    Null and blank texts that come in stay. Rows that repeat a document keep equal texts.
+    """
     cleaned = without_near_lines(docs)
     left = (F.col("n_removed") == 0) | (F.length(F.trim(F.regexp_replace("text", "\n", ""))) > 0)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
@@ -37,20 +40,27 @@ def drop_near_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_near_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays."""
+    """One document of each group of near duplicates stays, and one row of each doc_id.
+
+    Documents without words have no duplicates and stay, as do rows without doc_id.
+    """
     copies = near_duplicate_documents(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    single = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti").select(COLUMNS)
+    return single.union(docs.filter("doc_id is null").select(COLUMNS))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, once or up to three times."""
+    """Documents as often as the mix of sources takes them: not at all, once or up to three times.
+
+    A null source is one of its own; null texts follow their source's rate.
+    """
     mix = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
     return (docs.join(mix, F.col("doc_id").eqNullSafe(F.col("id")))
             .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(COLUMNS))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with counts and digests."""
+    """Token ids of every row, with counts and digests; a null text gives the end id alone."""
     return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).drop("decoded")
 
 
