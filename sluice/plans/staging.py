@@ -59,6 +59,9 @@ def eligible_origins(origins: DataFrame) -> DataFrame:
 def origin_archives(upload: DataFrame, eligible: DataFrame) -> DataFrame:
     """Eligible origins with ``exists`` and, for existing files, their current bytes."""
     current = lst.current_listing(upload)
+    if lst.can_read_rows(upload):
+        found = lst.row_ids(upload, eligible, current, "left")
+        return lst.read_rows(found.withColumn("exists", F.col("_file").isNotNull())).drop(*lst.ROW_ID)
     listing = current.filter(~F.col("isdir")).select("path", F.lit(True).alias("exists"))
     with_bytes = lst.fetch_content(upload, eligible.select("origin_id", "path"), listing=current)
     return (eligible.join(listing, "path", "left")

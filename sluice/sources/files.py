@@ -4,7 +4,9 @@ so the same code writes to a local, HDFS or object-store folder."""
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow import fs as pafs
 
 
@@ -14,7 +16,7 @@ def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
         path = uri[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
-        return pafs.LocalFileSystem(), path
+        return pafs.LocalFileSystem(), unquote(path)
     if uri.startswith(("s3a://", "s3n://")):  # Hadoop's names for what pyarrow calls s3
         uri = f"s3://{uri[6:]}"
     if "://" in uri:
@@ -22,6 +24,14 @@ def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), uri
 
 
+def can_open(uri: str) -> bool:
+    """Whether the file can be opened here, and not by Spark's own readers alone."""
+    try:
+        return exists(uri)
+    except (OSError, ValueError, pa.ArrowException):
+        return False
+
+
 def exists(uri: str) -> bool:
     fs, path = filesystem(uri)
     return fs.get_file_info(path).type != pafs.FileType.NotFound

@@ -9,26 +9,32 @@ with that row's physical id (``_metadata.file_path`` and
 The current listing reads no bytes. Digest, byte length and leading-byte
 type are computed in the scan, before any shuffle, and joined to the listing
 by row id (:func:`attach_digests`). Operators that need the bytes themselves
-match the wanted row ids in the scan, broadcast after a size check
-(:func:`fetch_content`), so file bytes are not shuffled and exact copies
-cannot double up.
+send the wanted row ids to tasks that read those rows from the files
+(:func:`fetch_content`), so file bytes are never shuffled, however many files
+are wanted, and exact copies cannot double up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.columns import magic_type, path_join, sha256_hex
-from sluice.functions.skew import checked_broadcast
+from sluice.session import ship_package
+from sluice.sources import files
 
 LISTING_COLUMNS = ("path", "parent", "name", "isdir", "size", "modification", "listed_at")
 
 ROW_ID = ("_file", "_row")
-# Largest number of wanted rows whose ids (with their few metadata columns,
-# a few hundred bytes each) are broadcast to the scan.
-MAX_BROADCAST_IDS = 1_000_000
+STRETCH = 8_192  # rows of a file that one task reads
+READ_ROWS = 64  # rows whose bytes are held at a time
 
 
 def with_row_ids(upload: DataFrame) -> DataFrame | None:
@@ -111,53 +117,90 @@ def current_with_content(upload: DataFrame, name_filter: Column) -> DataFrame:
     """Current rows, with their bytes, of the paths whose name passes ``name_filter``.
 
     Every row of a path shares its name, so filtering by name before picking
-    the latest row gives the same rows as filtering the current listing; the
-    filter runs in the scan and only matching bytes are shuffled.
+    the latest row gives the same rows as filtering the current listing.
+    """
+    if can_read_rows(upload):
+        return read_rows(current_listing(upload.filter(name_filter)))
+    return _latest(upload.filter(name_filter).select(
+        path_join("parent", "name").alias("path"), "parent", "name", "isdir", "size", "modification", "listed_at", "content"))
+
+
+def can_read_rows(upload: DataFrame) -> bool:
+    """Whether ``upload`` comes straight from files that this library can open itself."""
+    if with_row_ids(upload) is None:
+        return False
+    paths = upload.inputFiles()[:1]
+    return not paths or files.can_open(paths[0])
+
+
+def _rows_of_file(path: str, rows: np.ndarray) -> Iterator[tuple[int, pa.Array]]:
+    """(first of ``rows``, their ``content``) in pieces; only row groups with wanted rows are read."""
+    fs, name = files.filesystem(path)
+    with fs.open_input_file(name) as source:
+        table = pq.ParquetFile(source)
+        first = 0
+        for group in range(table.num_row_groups):
+            last = first + table.metadata.row_group(group).num_rows
+            if np.searchsorted(rows, first) < np.searchsorted(rows, last):
+                for batch in table.iter_batches(READ_ROWS, row_groups=[group], columns=["content"]):
+                    start, end = np.searchsorted(rows, [first, first + batch.num_rows])
+                    if start < end:
+                        yield int(start), batch.column(0).take(pa.array(rows[start:end] - first))
+                    first += batch.num_rows
+            first = last
+
+
+def _attach_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths, rows = batch.column("_file").to_pylist(), batch.column("_row").to_numpy(zero_copy_only=False)
+        starts = [i for i in range(len(paths)) if not i or paths[i] != paths[i - 1]] + [len(paths)]
+        for start, end in zip(starts, starts[1:]):
+            part = batch.slice(start, end - start)
+            if paths[start] is None:
+                yield part.append_column("content", pa.nulls(part.num_rows, pa.binary()))
+                continue
+            for at, content in _rows_of_file(paths[start], rows[start:end].astype(np.int64)):
+                yield part.slice(at, len(content)).append_column("content", content.cast(pa.binary()))
+
+
+def read_rows(keys: DataFrame) -> DataFrame:
+    """Add ``content`` to rows that name their file and row (``_file``, ``_row``).
+
+    Only these keys are shuffled. Each task gets a stretch of rows of a file,
+    opens the file and reads their row groups, so bytes go straight from the
+    file to the task that uses them. Rows without ``_file`` get NULL.
     """
-    rows = upload.filter(name_filter).select(
-        path_join("parent", "name").alias("path"), "parent", "name", "isdir", "size",
-        "modification", "listed_at", "content")
-    return _latest(rows)
+    ship_package(keys.sparkSession)
+    schema = T.StructType(keys.schema.fields + [T.StructField("content", T.BinaryType())])
+    # rows without a file spread by their other columns
+    stretch = F.coalesce(F.floor(F.col("_row") / STRETCH), F.pmod(F.xxhash64(*[c for c in keys.columns if c not in ROW_ID]), F.lit(STRETCH)))
+    return keys.repartition(F.col("_file"), stretch).sortWithinPartitions(*ROW_ID).mapInArrow(_attach_content, schema)
+
+
+def row_ids(upload: DataFrame, wanted: DataFrame, listing: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """``wanted`` rows (with ``path``) and the physical id of each path's current file."""
+    current = listing if listing is not None and "_file" in listing.columns else current_listing(upload)
+    return wanted.join(current.filter(~F.col("isdir") & F.col("_file").isNotNull()).select("path", *ROW_ID), "path", how)
 
 
 def fetch_content(upload: DataFrame, wanted: DataFrame, name_filter: Column | None = None,
                   listing: DataFrame | None = None) -> DataFrame:
-    """Attach the current bytes to ``wanted`` rows keyed by ``path``.
-
-    With file-backed listing rows, the wanted rows are matched to the
-    physical id of each path's current row, checkpointed, and - when at most
-    ``MAX_BROADCAST_IDS`` - broadcast into the scan, so no bytes are
-    shuffled; larger sets use a shuffle join on the id. Otherwise the latest
-    row is picked among rows passing ``name_filter`` (a predicate on the
-    upload's ``name`` that narrows the bytes shuffled).
+    """Attach the current bytes to ``wanted`` rows keyed by ``path``; paths without a current file drop out.
+
+    Bytes are read by position (:func:`read_rows`). Where the listing's files
+    can be opened by Spark alone, or it comes from no file, the latest row is
+    picked among rows passing ``name_filter`` (a predicate on the upload's
+    ``name``) and the bytes are shuffled.
     """
-    pred = name_filter if name_filter is not None else F.lit(True)
-    ided = with_row_ids(upload)
-    if ided is not None:
-        current = listing if listing is not None and "_file" in listing.columns else current_listing(upload)
-        keys = (wanted.join(current.filter(~F.col("isdir")).select("path", *ROW_ID), "path")
-                .filter(F.col("_file").isNotNull()).checkpoint(eager=True))
-        rows = ided.filter(pred & ~F.col("isdir")).select(*ROW_ID, "content")
-        return rows.join(checked_broadcast(keys, MAX_BROADCAST_IDS), list(ROW_ID)).drop(*ROW_ID)
-    latest = current_with_content(upload, pred).filter(~F.col("isdir")).select("path", "content")
-    return wanted.join(latest, "path", "inner")
+    if can_read_rows(upload):
+        return read_rows(row_ids(upload, wanted, listing)).drop(*ROW_ID)
+    latest = current_with_content(upload, name_filter if name_filter is not None else F.lit(True))
+    return wanted.join(latest.filter(~F.col("isdir")).select("path", "content"), "path", "inner")
 
 
 def digests_of_rows(upload: DataFrame, keys: DataFrame) -> DataFrame:
-    """Digest facts of the listing rows named by ``keys`` (``_file``, ``_row`` plus any
-    columns to carry), hashed in the scan.
-
-    ``keys`` is checkpointed; at most ``MAX_BROADCAST_IDS`` keys are broadcast
-    so only the named rows are read and hashed and nothing is shuffled;
-    beyond that every row is hashed in the scan and joined on the id.
-    """
-    ided = with_row_ids(upload)
-    keys = keys.checkpoint(eager=True)
-    cols = [F.col(c) for c in ROW_ID]
+    """Digest facts of the listing rows named by ``keys`` (``_file``, ``_row`` plus any columns to carry)."""
     facts = [sha256_hex("content").alias("sha256"), F.octet_length("content").cast("bigint").alias("content_len")]
-    probe = checked_broadcast(keys, MAX_BROADCAST_IDS)
-    if probe is not keys:
-        matched = ided.select(*cols, "content").join(probe, list(ROW_ID))
-        return matched.select(*[c for c in matched.columns if c != "content"], *facts)
-    hashed = ided.select(*cols, *facts)
-    return keys.join(hashed, list(ROW_ID))
+    if can_read_rows(upload):
+        return read_rows(keys).select(*keys.columns, *facts)
+    return keys.join(with_row_ids(upload).select(*[F.col(c) for c in ROW_ID], *facts), list(ROW_ID))
