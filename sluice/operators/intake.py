@@ -16,7 +16,10 @@ an optional subfolder gives the content type (``std`` when absent).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import (ER01, ER03, ER04, HASHTYPE_BIN, RESERVED_NAMES,
@@ -33,6 +36,26 @@ def _root(root: str) -> str:
     return root.rstrip("/") or "/"
 
 
+def may_place_packs(root: str = DEFAULT_ROOT) -> Column:
+    """True for listing rows that can be a home, an intake folder, a jurisdiction folder or a pack folder.
+
+    It depends on the path alone, so it may be applied before the latest row
+    of each path is picked; files inside packs are then left out of that.
+    """
+    home = re.escape(_root(root)) + "/[^/]+"
+    return ((F.col("parent") == _root(root)) | (F.col("name") == ECLUSA_FOLDER)
+            | F.col("parent").rlike(rf"^{home}(/{ECLUSA_FOLDER})?\z") | F.col("name").rlike(PACK_PATTERN))
+
+
+def of_users(users: Sequence[str], root: str = DEFAULT_ROOT) -> Column:
+    """True for listing rows in the homes of ``users``, the home folders included."""
+    homes = [f"{_root(root)}/{user}" for user in users]
+    mine = (F.col("parent") == _root(root)) & F.col("name").isin(*users)
+    for home in homes:
+        mine = mine | (F.col("parent") == home) | F.col("parent").startswith(f"{home}/")
+    return mine
+
+
 def home_folders(listing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Distinct names of the directories directly under ``root``."""
     return (listing.filter(F.col("isdir") & (F.col("parent") == _root(root)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +18,27 @@ class IntakeContext:
     """The current listing, users, packs and inventory of one upload area.
 
     Every attribute is a lazy DataFrame; nothing runs until an action.
+    ``upload`` replaces the folder's listing table. With ``only_users``, names
+    of home folders, no one else's rows are read. ``listing`` is a current
+    listing with digest facts that is at hand already.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str = ops.DEFAULT_ROOT,
-                 upload: DataFrame | None = None):
+                 upload: DataFrame | None = None, only_users: Sequence[str] | None = None,
+                 listing: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.root = root
         self._upload = upload
+        self.only_users = None if only_users is None else sorted(set(only_users))
+        if listing is not None:
+            self.listing = self.listing_digests = listing
 
     @cached_property
     def upload(self) -> DataFrame:
         """All listing rows; the tables folder's ``upload_tree`` unless one was given."""
-        return self._upload if self._upload is not None else self.tables.upload_tree
+        rows = self._upload if self._upload is not None else self.tables.upload_tree
+        return rows if self.only_users is None else rows.filter(ops.of_users(self.only_users, self.root))
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -42,6 +51,14 @@ class IntakeContext:
         checkpoint_root(self.spark)
         return lst.current_listing(self.upload).checkpoint(eager=True)
 
+    @cached_property
+    def folders(self) -> DataFrame:
+        """Current listing of the rows that can place a pack; the files in packs are not ranked for it."""
+        if "listing" in self.__dict__:  # a job that needs all files has it already
+            return self.listing
+        checkpoint_root(self.spark)
+        return lst.current_listing(self.upload.filter(ops.may_place_packs(self.root))).checkpoint(eager=True)
+
     @cached_property
     def listing_digests(self) -> DataFrame:
         """Current listing with the digest facts of each file's latest bytes."""
@@ -49,15 +66,15 @@ class IntakeContext:
 
     @cached_property
     def users(self) -> DataFrame:
-        return ops.valid_users(self.listing, self.tables.accounts, self.root)
+        return ops.valid_users(self.folders, self.tables.accounts, self.root)
 
     @cached_property
     def user_roots(self) -> DataFrame:
-        return ops.resolve_user_roots(self.listing, self.users, self.root)
+        return ops.resolve_user_roots(self.folders, self.users, self.root)
 
     @cached_property
     def packs(self) -> DataFrame:
-        return ops.discover_packs(self.listing, self.user_roots, self.tables.jurisdictions)
+        return ops.discover_packs(self.folders, self.user_roots, self.tables.jurisdictions)
 
     @cached_property
     def inventory(self) -> DataFrame:

@@ -75,7 +75,7 @@ def _numbered_user_rows(rows: DataFrame, user: str) -> DataFrame:
 def file_report_step1(spark: SparkSession, tables_dir: str, user: str = REPORT_USER,
                       is_valid: bool | None = None) -> DataFrame:
     """One user's files after the extension check (is_valid = extension allowed)."""
-    rows = IntakeContext(spark, tables_dir).classified.withColumn("is_valid", F.col("is_validext"))
+    rows = IntakeContext(spark, tables_dir, only_users=[user.lower()]).classified.withColumn("is_valid", F.col("is_validext"))
     out = _numbered_user_rows(rows, user)
     if is_valid is not None:
         out = out.filter(F.col("is_valid") == F.lit(bool(is_valid)))
@@ -86,7 +86,7 @@ def file_report_step1(spark: SparkSession, tables_dir: str, user: str = REPORT_U
 def file_report_step2(spark: SparkSession, tables_dir: str, user: str = REPORT_USER,
                       is_valid: bool | None = None) -> DataFrame:
     """One user's files after full validation against the uploaded manifests."""
-    out = _numbered_user_rows(IntakeContext(spark, tables_dir).validated, user)
+    out = _numbered_user_rows(IntakeContext(spark, tables_dir, only_users=[user.lower()]).validated, user)
     if is_valid is not None:
         out = out.filter(F.col("is_valid") == F.lit(bool(is_valid)))
     return out.select("pack_id", "ctype", "fid", "fname", "fpath", "ext", "is_valid", "hash",
@@ -102,4 +102,4 @@ def pack_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_reconcile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home folders versus accounts, with messages for each mismatch."""
     ctx = IntakeContext(spark, tables_dir)
-    return ops.reconcile_users(ctx.listing, ctx.tables.accounts, ctx.root)
+    return ops.reconcile_users(ctx.folders, ctx.tables.accounts, ctx.root)

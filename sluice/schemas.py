@@ -18,6 +18,10 @@ def _struct(*fields):
 UPLOAD_TREE = _struct(("parent", S), ("name", S), ("isdir", B), ("size", L),
                       ("modification", TS), ("listed_at", TS), ("content", BIN))
 
+# A listing row without its bytes, but with their digest, length and kind, and their place in a scan's files.
+LISTING_FACTS = _struct(("path", S), ("parent", S), ("name", S), ("isdir", B), ("size", L), ("modification", TS),
+                        ("listed_at", TS), ("sha256", S), ("content_len", L), ("magic", S), ("_file", S), ("_row", L))
+
 ACCOUNTS = _struct(("username", S), ("created_at", TS))
 
 DONORS = _struct(("donor_id", L), ("name", S), ("kind", S), ("country", S), ("url", S))

@@ -49,6 +49,8 @@ def with_row_ids(upload: DataFrame) -> DataFrame | None:
 
 def _source_and_ids(upload: DataFrame):
     """The upload with row-id columns when available, and those columns (NULL otherwise)."""
+    if set(ROW_ID) <= set(upload.columns):
+        return upload, [F.col(c) for c in ROW_ID]
     ided = with_row_ids(upload)
     if ided is not None:
         return ided, [F.col(c) for c in ROW_ID]
@@ -69,7 +71,7 @@ def scan_rows(upload: DataFrame) -> DataFrame:
     )
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def latest_rows(rows: DataFrame) -> DataFrame:
     """Keep the row with the greatest ``listed_at`` per path (copies are equal)."""
     order = [F.col("listed_at").desc()] + [F.col(c) for c in ROW_ID if c in rows.columns]
     w = Window.partitionBy("path").orderBy(*order)
@@ -85,7 +87,7 @@ def metadata_rows(upload: DataFrame) -> DataFrame:
 
 def current_listing(upload: DataFrame) -> DataFrame:
     """One row per path with its latest metadata and the physical id of that row."""
-    return _latest(metadata_rows(upload))
+    return latest_rows(metadata_rows(upload))
 
 
 def attach_digests(listing: DataFrame, upload: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def attach_digests(listing: DataFrame, upload: DataFrame) -> DataFrame:
     hashed row per path.
     """
     if with_row_ids(upload) is None or "_file" not in listing.columns:
-        digests = _latest(scan_rows(upload)).select("path", "sha256", "content_len", "magic")
+        digests = latest_rows(scan_rows(upload)).select("path", "sha256", "content_len", "magic")
         return listing.join(digests, "path", "left")
     hashed = scan_rows(upload).filter(~F.col("isdir")).select(*ROW_ID, "sha256", "content_len", "magic")
     return listing.join(hashed, list(ROW_ID), "left")
@@ -121,7 +123,7 @@ def current_with_content(upload: DataFrame, name_filter: Column) -> DataFrame:
     """
     if can_read_rows(upload):
         return read_rows(current_listing(upload.filter(name_filter)))
-    return _latest(upload.filter(name_filter).select(
+    return latest_rows(upload.filter(name_filter).select(
         path_join("parent", "name").alias("path"), "parent", "name", "isdir", "size", "modification", "listed_at", "content"))
 
 

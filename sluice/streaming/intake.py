@@ -1,11 +1,11 @@
 """Continuous intake: validate, publish and register files as listing rows arrive.
 
-Each micro-batch first appends its listing rows to an append-only listing
-table (a replayed batch whose folder was already committed is skipped, so a
-restart never duplicates rows). A file's validity depends only on its own
-user's folder tree and the registry tables, so the batch intake then runs
-over the listing rows of the users this batch touched, not the whole
-history. The catalog anti-join makes each run add only digests not yet
+Each micro-batch merges its listing rows into a snapshot of the current listing
+(see ``sources.snapshot``), which holds metadata and digests but no bytes. A
+file's validity depends only on its own user's folder tree and the registry
+tables, so the batch intake then runs over the homes that this batch touched,
+not the whole upload area; bytes of new files are read from the scan's own
+files. The catalog anti-join makes each run add only digests not yet
 committed, so replays and restarts add no duplicate origins or store files.
 When the same bytes arrive for two users, the first batch to see them
 registers them.
@@ -16,49 +16,38 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice import schemas
-from sluice.functions.columns import path_component, path_join
-from sluice.functions.skew import checked_broadcast
 from sluice.operators import catalog as cat
 from sluice.plans.catalog import run_intake
 from sluice.session import run_folder
 from sluice.sources.catalog_table import AppendOnlyTable, OriginCatalog
-from sluice.sources import files
+from sluice.sources.listing import scan_rows
+from sluice.sources.snapshot import ListingSnapshot, home_of
 
 
 def start_intake_stream(spark: SparkSession, tables_dir: str, source_glob: str, work_dir: str,
                         checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int = 1,
                         staging_db: str = cat.DEFAULT_STAGING_DB):
-    seen = AppendOnlyTable(spark, schemas.UPLOAD_TREE, [], f"{work_dir}/listing")
+    snapshot = ListingSnapshot(spark, f"{work_dir}/listing")
     catalog = OriginCatalog(spark, [f"{tables_dir.rstrip('/')}/origins.parquet"], f"{work_dir}/catalog-appends")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{seen.append_dir}/part-{batch_id:010d}"
-        if not files.exists(f"{folder}/_SUCCESS"):  # rows that a stopped attempt left are repeats, and the latest row of a path counts once
-            batch.select(*schemas.UPLOAD_TREE.fieldNames()).write.mode("append").parquet(folder)
-        touched = checked_broadcast(batch.select(home_folder().alias("_home")).distinct())
-        history = seen.read()
-        rows = history.join(touched, history_home(history) == touched["_home"], "left_semi")
-        run_intake(spark, tables_dir, work_dir, catalog, staging_db,
-                   run_id=f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}", upload=rows)
+        rows = scan_rows(batch)
+        snapshot.merge(rows, f"{batch_id:010d}")
+        listing = snapshot.read(rows.select(home_of().alias("home")))
+        run_intake(spark, tables_dir, work_dir, catalog, staging_db, run_id=f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}",
+                   upload=spark.read.schema(schemas.UPLOAD_TREE).parquet(source_glob), listing=listing)
 
     stream = (spark.readStream.schema(schemas.UPLOAD_TREE)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob)
+              .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def home_folder():
-    """The home folder (second path component) of a listing row's path."""
-    return path_component(path_join("parent", "name"), 2)
-
-
-def history_home(history: DataFrame):
-    return path_component(path_join(history["parent"], history["name"]), 2)
-
-
 def registered_by_stream(spark: SparkSession, work_dir: str) -> DataFrame:
     """Origins the stream has appended to the catalog (flat)."""
     appended = AppendOnlyTable(spark, schemas.ORIGINS, [], f"{work_dir}/catalog-appends").read()
