@@ -37,6 +37,9 @@ FROM origins"""
 
 INTAKE_RUN_SQL = "WITH " + NEW_FILES + "\nSELECT * FROM new_rows"
 
+# The same for one user alone.
+USER_INTAKE_RUN_SQL = INTAKE_RUN_SQL.replace("FROM accounts\n  WHERE", "FROM accounts\n  WHERE username = 'tavrelo' AND")
+
 WRITE_CHECKSUM_MANIFESTS_SQL = "WITH " + INVENTORY + """
 SELECT fpath, string_agg(sha256 || ' *' || fname || chr(10), '' ORDER BY fname) AS manifest_text,
        count(*) AS n_files

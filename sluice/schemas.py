@@ -18,6 +18,8 @@ def _struct(*fields):
 UPLOAD_TREE = _struct(("parent", S), ("name", S), ("isdir", B), ("size", L),
                       ("modification", TS), ("listed_at", TS), ("content", BIN))
 
+STORE_LISTING = _struct(("path", S), ("size", L), ("modification", TS), ("content", BIN))
+
 # A listing row without its bytes, but with their digest, length and kind, and their place in a scan's files.
 LISTING_FACTS = _struct(("path", S), ("parent", S), ("name", S), ("isdir", B), ("size", L), ("modification", TS),
                         ("listed_at", TS), ("sha256", S), ("content_len", L), ("magic", S), ("_file", S), ("_row", L))
@@ -51,6 +53,7 @@ PACK_DESCRIPTORS = _struct(("pack_id", L), ("path", S), ("defaults", S), ("descr
 
 TABLES = {
     "upload_tree": UPLOAD_TREE,
+    "store_listing": STORE_LISTING,
     "accounts": ACCOUNTS,
     "donors": DONORS,
     "donated_packs": DONATED_PACKS,

@@ -51,10 +51,10 @@ def write_atomically(fs: pafs.FileSystem, path: str, data: bytes) -> None:
     retried task writes a new temporary file. Callers check beforehand that
     the final name is free or holds the same bytes.
     """
-    folder, _, name = path.rpartition("/")
+    folder = path.rpartition("/")[0]
     if folder:
         fs.create_dir(folder, recursive=True)
-    tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
+    tmp = f"{folder}/.{uuid.uuid4().hex}.part"  # without the name, which may be as long as names can be
     with fs.open_output_stream(tmp, compression=None) as out:
         out.write(data)
     fs.move(tmp, path)

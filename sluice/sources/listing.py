@@ -179,6 +179,13 @@ def read_rows(keys: DataFrame) -> DataFrame:
     return keys.repartition(F.col("_file"), stretch).sortWithinPartitions(*ROW_ID).mapInArrow(_attach_content, schema)
 
 
+def content_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``content`` to ``keys`` that name rows of ``table`` (``_file``, ``_row``); NULL where they name none."""
+    if can_read_rows(table):
+        return read_rows(keys)
+    return keys.join(with_row_ids(table).select(*ROW_ID, "content"), list(ROW_ID), "left")
+
+
 def row_ids(upload: DataFrame, wanted: DataFrame, listing: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """``wanted`` rows (with ``path``) and the physical id of each path's current file."""
     current = listing if listing is not None and "_file" in listing.columns else current_listing(upload)
@@ -203,6 +210,4 @@ def fetch_content(upload: DataFrame, wanted: DataFrame, name_filter: Column | No
 def digests_of_rows(upload: DataFrame, keys: DataFrame) -> DataFrame:
     """Digest facts of the listing rows named by ``keys`` (``_file``, ``_row`` plus any columns to carry)."""
     facts = [sha256_hex("content").alias("sha256"), F.octet_length("content").cast("bigint").alias("content_len")]
-    if can_read_rows(upload):
-        return read_rows(keys).select(*keys.columns, *facts)
-    return keys.join(with_row_ids(upload).select(*[F.col(c) for c in ROW_ID], *facts), list(ROW_ID))
+    return content_of(upload, keys).select(*keys.columns, *facts)
