@@ -15,10 +15,14 @@ import posixpath
 import struct
 import zipfile
 import zlib
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import schemas
 from sluice.functions import shapefile
@@ -167,8 +171,6 @@ def load_shapefile_layers(archives: DataFrame, srid: int = 31983) -> DataFrame:
 
 def shapefile_layer_stats(features: DataFrame) -> DataFrame:
     """Per layer: features, distinct features and the bounding box of all vertices."""
-    from pyspark.sql import types as T
-
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def bbox(wkbs: pd.Series) -> pd.Series:
         out = []
@@ -196,6 +198,60 @@ def dedupe_features(features: DataFrame) -> DataFrame:
             .select("gid_prefix", "gid", F.map_from_entries("_key").alias("attributes"), "wkb"))
 
 
+def decode_layer_files(layers: DataFrame, srid: int = 31983) -> DataFrame:
+    """Feature rows of layers given as file bytes.
+
+    ``layers`` has ``kind`` (polygon, line or point), ``shp``, ``dbf`` and any
+    columns that name the layer, which stay. Adds gid (record number from 1),
+    attributes, wkb and srid, which is assigned and never reprojected.
+    Unreadable layers give no rows.
+    """
+    names = [c for c in layers.columns if c not in ("shp", "dbf")]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (kind, shp, dbf) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("kind", "shp", "dbf")))):
+                try:
+                    shapes, records = shapefile.read_shp(shp, kind), shapefile.read_dbf(dbf)
+                except DAMAGE:
+                    continue
+                attributes = [list(records[k].items()) if k < len(records) else [] for k in range(len(shapes))]
+                rows = batch.select(names).take(pa.array(np.full(len(shapes), i)))
+                for name, column in (("gid", pa.array(range(1, len(shapes) + 1), pa.int32())),
+                                     ("attributes", pa.array(attributes, pa.map_(pa.string(), pa.string()))),
+                                     ("wkb", pa.array(shapes, pa.binary())), ("srid", pa.array([srid] * len(shapes), pa.int32()))):
+                    rows = rows.append_column(name, column)
+                yield rows
+
+    added = [schemas.FEATURES[c] for c in ("gid", "attributes", "wkb", "srid")]
+    return layers.mapInArrow(decode, T.StructType([layers.schema[c] for c in names] + added))
+
+
+def feature_key() -> Column:
+    """A digest that two features share if they have the same geometry and the same attributes in any order."""
+    attributes = F.to_json(F.array_sort(F.map_entries("attributes")))
+    return F.sha2(F.concat(F.octet_length(attributes).cast("string").cast("binary"), F.lit(b":"), attributes.cast("binary"),
+                           F.coalesce("wkb", F.lit(b""))), 256)
+
+
+def origin_relevance(features: DataFrame) -> DataFrame:
+    """Per origin: its features, those that no origin with a smaller id has, and those with a broken ring.
+
+    ``features`` has gid_prefix (the origin's id), attributes and wkb.
+    """
+
+    @F.pandas_udf("boolean")
+    def broken(wkbs: pd.Series) -> pd.Series:
+        return wkbs.map(lambda w: w is not None and shapefile.has_broken_ring(bytes(w)))
+
+    keyed = features.select("gid_prefix", feature_key().alias("key"), broken("wkb").alias("broken"))
+    owners = keyed.groupBy("key", "gid_prefix").agg(F.count("*").alias("n"), F.count_if("broken").alias("n_broken"))
+    first = owners.groupBy("key").agg(F.min("gid_prefix").alias("first"))
+    return (owners.join(first, "key").groupBy(F.col("gid_prefix").alias("origin_id"))
+            .agg(F.sum("n").alias("n_features"), F.sum(F.when(F.col("gid_prefix") == F.col("first"), F.col("n")).otherwise(0)).alias("n_new"),
+                 F.sum("n_broken").alias("n_broken")))
+
+
 def extract_members(content: bytes, area_uri: str) -> int:
     """Write every file member under ``area_uri``, keeping inner paths; return the count.
 

@@ -114,6 +114,15 @@ def union_staged_layers(spark: SparkSession, tables_dir: str, view_name: str = U
     return union
 
 
+def origin_relevance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each staged land-parcel origin brought new and apparently consistent features."""
+    t = Tables(spark, tables_dir)
+    eligible = eligible_origins(t.origins)
+    features = staged_features(decode_origins(origin_archives(t.upload_tree, eligible)))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_features", "n_new", "n_broken")]
+    return eligible.select("origin_id").join(arc.origin_relevance(features), "origin_id", "left").select("origin_id", *counts)
+
+
 def staging_load(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                  view_name: str = UNION_VIEW) -> DataFrame:
     """Stage every open, valid land-parcel origin and report each one's outcome.

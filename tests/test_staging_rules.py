@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+import struct
 import tempfile
 
 from pyspark.sql import functions as F
 
 from sluice import schemas
+from sluice.functions import shapefile
+from sluice.operators import archives
 from sluice.plans import staging
 from tests.shapefiles import dbf_bytes, shp_bytes, zip_bytes
 
@@ -48,3 +51,38 @@ def test_staging_outcomes_and_union(spark):
     again = staging.union_staged_layers(spark, folder)
     assert sorted((r.gid_prefix, r.gid) for r in again.collect()) == [(1, 1), (7, 1)]
     assert again.filter(F.col("gid_prefix") == 1).first().attributes == {"ID": "1"}
+
+
+def test_relevance_counts_each_feature_for_its_first_origin(spark):
+    folder = tempfile.mkdtemp(prefix="staging-tables-")
+    _tables(spark, folder)
+    report = {r.origin_id: tuple(r)[1:] for r in staging.origin_relevance_report(spark, folder).collect()}
+    # origins 1 and 7 hold the same parcel, twice each; the layer of origin 3 is not named after its archive
+    assert report == {1: (1, 1, 0), 2: (0, 0, 0), 3: (0, 0, 0), 4: (0, 0, 0), 7: (1, 0, 0)}
+
+
+def test_features_are_equal_in_any_order_of_attributes(spark):
+    """Invented parcels: one closed ring, one open, one too short."""
+    square, open_, short = ([(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), *end] for end in ([(0.0, 0.0)], [(1.0, 0.0)], []))
+    wkb = {name: shapefile.read_shp(shapefile.write_shp("polygon", [[ring]]))[0] for name, ring in
+           (("square", square), ("open", open_), ("short", short))}
+    rows = [(5, {"a": "1", "b": "2"}, wkb["square"]), (2, {"b": "2", "a": "1"}, wkb["square"]), (5, {"a": "1"}, wkb["square"]),
+            (5, {"a": "1"}, wkb["open"]), (9, {"a": "1"}, wkb["open"]), (9, {}, wkb["short"]), (9, {"a": "1"}, None)]
+    features = spark.createDataFrame(rows, "gid_prefix long, attributes map<string,string>, wkb binary")
+    report = {r.origin_id: tuple(r)[1:] for r in archives.origin_relevance(features).collect()}
+    assert report == {2: (1, 1, 0), 5: (3, 2, 1), 9: (3, 2, 2)}
+
+
+def test_line_and_point_layers_decode_to_what_was_written(spark):
+    """Invented street axes and address points; a shape without points is a null shape."""
+    lines = [[[(0.0, 0.0), (1.0, 2.0)], [(5.0, 5.0), (6.0, 6.0), (7.0, 5.0)]], [], [[(3.0, 3.0), (4.0, 4.0)]]]
+    points = [[[(1.5, -2.5)]], [], [[(0.0, 9.0)]]]
+    table = shapefile.write_dbf([{"NAME": "Rua A", "NO": "1"}, {"NAME": "é"}, {"NO": "33"}])
+    layers = [(kind, "x", shapefile.write_shp(kind, shapes), table) for kind, shapes in (("line", lines), ("point", points))]
+    layers += [("line", "wrong kind", layers[1][2], table), ("point", "damaged", b"abc", table)]
+    rows = archives.decode_layer_files(spark.createDataFrame(layers, "kind string, layer string, shp binary, dbf binary")).collect()
+    assert {(r.layer, r.gid, r.srid) for r in rows} == {("x", i, 31983) for i in (1, 2, 3)} and len(rows) == 6
+    assert [r.attributes for r in rows[:3]] == [{"NAME": "Rua A", "NO": "1"}, {"NAME": "é", "NO": ""}, {"NAME": "", "NO": "33"}]
+    line = struct.pack("<BII", 1, 5, 2) + struct.pack("<BII4d", 1, 2, 2, 0, 0, 1, 2) + struct.pack("<BII6d", 1, 2, 3, 5, 5, 6, 6, 7, 5)
+    assert [r.wkb and bytes(r.wkb) for r in rows[:2]] == [line, None]
+    assert [r.wkb and bytes(r.wkb) for r in rows[3:]] == [struct.pack("<BIdd", 1, 1, 1.5, -2.5), None, struct.pack("<BIdd", 1, 1, 0, 9)]
