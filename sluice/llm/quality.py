@@ -26,15 +26,18 @@ from sluice.session import ship_package
 
 RUNS = 512  # buckets of three-byte runs
 LANGUAGES, SOURCES = 8, 24  # buckets of languages and sources
-SLICE = 4_000_000  # bytes of text whose features are worked out at a time
+SLICE = 1_000_000  # bytes of text whose features are worked out at a time
 
 
 def _text_features(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Shares of hashed three-byte runs (as square roots) and how concentrated they are."""
     n = len(offsets) - 1
     runs = (codes[:-2].astype(np.int32) * 961 + codes[1:-1] * 31 + codes[2:]) % RUNS
-    owners = np.repeat(np.arange(n), np.diff(offsets))[:-2]
-    counts = np.bincount(owners * RUNS + runs, minlength=n * RUNS).reshape(n, RUNS).astype(np.float32)
+    owners = np.repeat(np.arange(n), np.diff(offsets))
+    inside = np.ones(len(runs), bool)  # runs that end in the next document don't count
+    for back in (1, 2):
+        inside[offsets[1:][offsets[1:] >= back] - back] = False
+    counts = np.bincount((owners * RUNS + runs)[inside], minlength=n * RUNS).reshape(n, RUNS).astype(np.float32)
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     return np.column_stack([np.sqrt(shares), np.sqrt((shares ** 2).sum(axis=1))])
 
@@ -74,9 +77,8 @@ def features(text: pa.Array, language: pa.Array, source: pa.Array, n_chars: pa.A
         some = text.slice(start, end - start)
         offsets = np.concatenate([[0], ends[start:end] - before])
         codes = np.frombuffer("".join(some.to_pylist()).encode() + b"\n\n", np.uint8)
-        inner = np.append(offsets[:-1], offsets[-1] + 2)
         page = _page_features(some, codes[:-2], offsets, *(c.slice(start, end - start) for c in (language, source, n_chars)))
-        views.append((_text_features(codes, inner), page))
+        views.append((_text_features(codes, offsets), page))
         start = end
     if not views:
         return np.empty((0, RUNS + 1), np.float32), np.empty((0, 9 + LANGUAGES + SOURCES), np.float32)

@@ -349,9 +349,9 @@ def _joined(found: DataFrame, links: DataFrame, components: Callable[[DataFrame]
 
 
 class SimilarTexts(NamedTuple):
-    """Sizes (id, n_elements) of every row, components (id, component) of the linked ids, and the compared texts (id, text)."""
+    """Sizes (id, n_elements) of every row if asked for, components (id, component) of the linked ids, and the compared texts (id, text)."""
 
-    sizes: DataFrame
+    sizes: DataFrame | None
     components: DataFrame
     texts: DataFrame
 
@@ -361,8 +361,8 @@ def similar_components(items: DataFrame, how: Similarity, components: Callable[[
     """Find the similar texts in ``items`` (id, text) and what their links connect.
 
     A component is named by the smallest id that links reach. Rows of one id
-    must have one text; with ``once`` some of them may be missing in the
-    sizes. Null ids and empty sets link with nothing.
+    must have one text; where they often repeat, ``once`` saves work and leaves
+    the sizes out. Null ids and empty sets link with nothing.
     """
     spark = items.sparkSession
     ship_package(spark)
@@ -372,13 +372,15 @@ def similar_components(items: DataFrame, how: Similarity, components: Callable[[
     buckets = scratch.save("buckets", signed.filter("id is not null").select("id", "near", F.explode("keys").alias("key"))
                            .repartitionByRange(*order).sortWithinPartitions(*order).select("key", "id")
                            .mapInArrow(_neighbours, "key long, id long, previous long, first long, cut boolean"))
-    sizes = scratch.save("sizes", signed.select("id", "n_elements"))
+    sizes = None if once else scratch.save("sizes", signed.select("id", "n_elements"))
     scratch.drop("signed")
     pairs = scratch.save("pairs", buckets.select("id", F.explode(F.array("previous", "first")).alias("other")).filter("id != other")
                          .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     # whatever may be compared later too: the ids of pairs, and those whose bucket may go on in another batch
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(buckets.filter("cut").select("id"))
-    texts = scratch.save("texts", _sketched_texts(items, compared.distinct(), how))
+    # a table of its own, so that its size is known before the join: texts are not shuffled to meet a few ids
+    wanted = scratch.save("compared", compared.distinct())
+    texts = scratch.save("texts", _sketched_texts(items, wanted, how))
     likely = scratch.save("likely", verify_signatures(pairs, texts, how))
     found = components(confirm(likely, texts, how))
     members = scratch.save("members", _open_families(buckets, found, scratch))

@@ -1,8 +1,10 @@
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.llm import quality
 from sluice.llm.quality import score_documents, train_quality_model
 from tests.llm.texts import ODD_TEXTS
 
@@ -27,3 +29,12 @@ def test_odd_rows_and_no_labels(spark):
         assert len(got) == len(rows) and all(0 <= r.quality <= 1 for r in got)
         assert all(r.quality == 0 for r in got if not (r.text or "").strip(" "))
     assert score_documents(docs.limit(0), train_quality_model(docs.limit(0), labels)).count() == 0
+
+
+def test_features_do_not_depend_on_other_documents():
+    texts = pa.array(["some words here", "", "ab", None, "other words, and more of them\n", "é"])
+    columns = [texts, pa.array(["en"] * 6), pa.array(["web", None] * 3), pa.array([3, None] * 3, pa.int32())]
+    together = quality.features(*columns)
+    for i in range(len(texts)):
+        alone = quality.features(*(c.slice(i, 1) for c in columns))
+        assert all((a[0] == b[i]).all() for a, b in zip(alone, together))
