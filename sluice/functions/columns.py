@@ -61,16 +61,6 @@ def sha256_hex(content) -> Column:
     return F.sha2(col(content), 256)
 
 
-def utc_day(ts) -> Column:
-    """Calendar day of a UTC wall-clock timestamp (NTZ)."""
-    return F.to_date(col(ts))
-
-
-def unix_day(date) -> Column:
-    """Days since 1970-01-01 of a date."""
-    return F.unix_date(col(date))
-
-
 def magic_type(content) -> Column:
     """File type from leading bytes: empty, zip, pdf, gz or other."""
     head = F.hex(F.substring(col(content), 1, 5))

@@ -72,6 +72,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED_TO.add(sc.applicationId)
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_text_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand whole texts to Python workers in batches of at most ``rows``.
+
+    Spark's own 10,000 rows of long texts, held by both the executor and its
+    worker, take much of an executor's memory. A smaller setting stays.
+    """
+    if int(spark.conf.get(BATCH_ROWS)) <= 0 or int(spark.conf.get(BATCH_ROWS)) > rows:
+        spark.conf.set(BATCH_ROWS, rows)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -108,9 +121,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_dir(path: str) -> str:
-    """Create a local or shared folder given as a plain or ``file:`` path."""
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
