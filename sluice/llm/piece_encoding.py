@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sluice.session import ship_package
+from sluice.session import limit_text_batches, ship_package
 
 SPACE = "▁"  # stands for a blank inside pieces
 LETTER = r"[^\W\d_¹²³]"
@@ -147,6 +147,7 @@ def encode_pieces(docs: DataFrame, model_path: str, with_ids: bool = True) -> Da
     needed: every text is encoded where it is read.
     """
     ship_package(docs.sparkSession)
+    limit_text_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.word_lists import split_words, sums_between
-from sluice.session import ship_package
+from sluice.session import limit_text_batches, ship_package
 
 RUNS = 512  # buckets of three-byte runs
 LANGUAGES, SOURCES = 8, 24  # buckets of languages and sources
@@ -196,4 +196,5 @@ def quality_score(model: QualityModel) -> Column:
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """All rows and columns of ``docs`` with quality (0 to 1) and kept (false for those to reject); such columns are replaced."""
     ship_package(docs.sparkSession)
+    limit_text_batches(docs.sparkSession)
     return docs.withColumn("quality", quality_score(model)).withColumn("kept", F.col("quality") >= model.least)
