@@ -8,9 +8,10 @@ copies change and the sum of words stays as it was, until one of them is
 settled. The other goes on to the next document. Buckets of documents do so in
 parallel and pass their one open document up a tree.
 
-A few documents can be so long that settling the last one would miss the
-target. Those over a hundredth of their source, fewer than a hundred, exchange
-words with all shorter documents together before the tree starts.
+The last open document of a source makes its sum miss the target, so long ones
+come first: those over a hundredth of their source, fewer than a hundred,
+exchange words with all shorter documents together, by the same rule, while
+these can still make up for them. Every document gets its expected copies.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from sluice.session import checkpoint_root
 
 BUCKET = 64  # documents that one fold settles
-LONG_SHARE = 100  # documents over 1 / LONG_SHARE of their source are long
+LONG_SHARE = 100  # documents over 1 / LONG_SHARE of their source are settled first
 OPEN = "struct<doc_id:bigint,size:bigint,open:double>"
 DONE = "array<struct<doc_id:bigint,size:bigint,extra:int>>"
 
@@ -60,15 +61,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most: f
             .select("source", "source_size", F.least(most * F.col("source_size"), F.col("weight") * F.col("level")).alias("target")))
 
 
+def _moved(up: Column, down: Column, *keys: Column) -> Column:
+    """Words that a party gains, ``up``, or loses, ``down``: at random, and nothing on average."""
+    return F.when(_uniform(*keys) * (up + down) < down, up).otherwise(-down)
+
+
+def _near(p: Column) -> Column:
+    """A probability without the rounding error that keeps it from 0 or 1."""
+    return F.when(p < 1e-9, 0.0).when(p > 1 - 1e-9, 1.0).otherwise(p)
+
+
 def _exchange(a: Column, b: Column, seed: int) -> Column:
     """Let two open documents exchange words until one is settled: struct(a's, b's new probability)."""
     gives = lambda x: x["open"] * x["size"]
     takes = lambda x: (1 - x["open"]) * x["size"]
-    near = lambda p: F.when(p < 1e-9, 0.0).when(p > 1 - 1e-9, 1.0).otherwise(p)
     amounts = F.struct(F.least(takes(a), gives(b)).alias("up"), F.least(gives(a), takes(b)).alias("down"))
-    moved = _let(amounts, lambda m: F.when(_uniform(F.lit(seed), a["doc_id"], b["doc_id"]) * (m["up"] + m["down"]) < m["down"], m["up"])
-                 .otherwise(-m["down"]))
-    return _let(moved, lambda words: F.struct(near(a["open"] + words / a["size"]).alias("a"), near(b["open"] - words / b["size"]).alias("b")))
+    moved = _let(amounts, lambda m: _moved(m["up"], m["down"], F.lit(seed), a["doc_id"], b["doc_id"]))
+    return _let(moved, lambda words: F.struct(_near(a["open"] + words / a["size"]).alias("a"), _near(b["open"] - words / b["size"]).alias("b")))
 
 
 def _settle(docs: Column, seed: int) -> Column:
@@ -91,24 +100,32 @@ def _settle(docs: Column, seed: int) -> Column:
     return F.aggregate(docs, start, step)
 
 
-def _long_copies(docs: Column, target: Column, size: Column, most: int, seed: int) -> Column:
-    """Copies of a source's long documents, longest first, each against all that come after it.
+def _settle_long(docs: Column, rate: Column, size: Column, most: int, seed: int) -> Column:
+    """Settle a source's long documents, longest first, each against all that come after it.
 
-    Returns struct(target, size, done) with what is left for the short ones.
+    Those after it form one party of the exchange. They share a rate, which the
+    words they give or take move between 0 and ``most``. At either end they are
+    all settled, and a document still open then is drawn by its probability.
+    Returns struct(rate, size, done) with the rate that is left for the short ones.
     """
 
     def step(state: Column, doc: Column) -> Column:
         rest = state["size"] - doc["size"]
-        rate = F.when(state["size"] > 0, state["target"] / state["size"]).otherwise(0.0)
-        drawn = F.floor(rate + _uniform(F.lit(seed), doc["doc_id"]))
-        # the documents after this one can take between nothing and ``most`` copies
-        least = F.round((state["target"] - most * rest) / doc["size"])
-        copies = F.greatest(F.lit(0), F.least(F.lit(most), F.greatest(least, F.least(drawn, F.round(state["target"] / doc["size"]))))).cast("int")
-        return _let(copies, lambda n: F.struct(
-            (state["target"] - n * doc["size"]).alias("target"), rest.alias("size"),
-            F.concat(state["done"], F.array(F.struct(doc["doc_id"].alias("doc_id"), doc["size"].alias("size"), n.alias("extra")))).alias("done")))
+        opened = state["rate"] - F.floor(state["rate"])
+        amounts = F.struct(F.least((1 - opened) * doc["size"], state["rate"] * rest).alias("up"),
+                           F.least(opened * doc["size"], (most - state["rate"]) * rest).alias("down"))
+        moved = _let(amounts, lambda m: _moved(m["up"], m["down"], F.lit(seed), doc["doc_id"], doc["size"]))
+
+        def after(words: Column) -> Column:
+            extra = _uniform(F.lit(seed), doc["doc_id"]) < _near(opened + words / doc["size"])
+            copies = (F.floor(state["rate"]) + extra.cast("int")).cast("int")
+            left = F.when(rest > 0, state["rate"] - words / F.greatest(rest, F.lit(1.0))).otherwise(state["rate"])
+            return F.struct(F.greatest(F.lit(0.0), F.least(F.lit(float(most)), left)).alias("rate"), rest.alias("size"), F.concat(
+                state["done"], F.array(F.struct(doc["doc_id"].alias("doc_id"), doc["size"].alias("size"), copies.alias("extra")))).alias("done"))
+
+        return _let(moved, after)
 
-    return F.aggregate(docs, F.struct(target.alias("target"), size.alias("size"), F.array().cast(DONE).alias("done")), step)
+    return F.aggregate(docs, F.struct(rate.alias("rate"), size.alias("size"), F.array().cast(DONE).alias("done")), step)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 11) -> DataFrame:
@@ -116,8 +133,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
 
     Returns doc_id, source, size (words of the text), source_size, target (of
     its source), copies and taken (copies times size). Each source's taken
-    words miss its target by about one short document at most; no document is
-    taken more than ``most`` times. The same table gives the same mix. Null
+    words miss its target by about one short document, or by part of a long one
+    that all shorter ones together can't make up for. A document gets target /
+    source_size copies on average over the seeds, and never more than ``most``. The same table gives the same mix. Null
     texts have size 0; documents without words follow their source's rate. A
     null source is a source of its own, and sources without words have target
     0. doc_id is what tells documents apart.
@@ -130,15 +148,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     rows = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     is_long = F.col("size") * LONG_SHARE > F.col("source_size")
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     long_docs = (rows.filter(is_long).groupBy("source", "source_size", "target")
                  .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("docs"))
-                 .withColumn("state", _long_copies(F.col("docs"), F.col("target"), F.col("source_size").cast("double"), most, seed))
+                 .withColumn("state", _settle_long(F.col("docs"), rate, F.col("source_size").cast("double"), most, seed))
                  .select("source", "source_size", "target", "state").checkpoint())
-    rates = (known.join(long_docs.select(F.col("source").alias("_s"), F.lit(True).alias("found"), "state"), F.col("_source").eqNullSafe(F.col("_s")), "left")
-             .select("_source", F.when(F.col("found"), F.col("state.target")).otherwise(F.col("target")).alias("left_target"),
-                     F.when(F.col("found"), F.col("state.size")).otherwise(F.col("source_size")).alias("left_size"))
-             .select("_source", F.greatest(F.lit(0.0), F.least(F.lit(float(most)), F.coalesce(
-                 F.try_divide("left_target", "left_size"), F.lit(0.0)))).alias("rate")))
+    rates = (known.join(long_docs.select(F.col("source").alias("_s"), "state"), F.col("_source").eqNullSafe(F.col("_s")), "left")
+             .select("_source", F.coalesce("state.rate", rate).alias("rate")))
     short = (rows.filter(~is_long).join(rates, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
              .withColumn("whole", F.floor("rate")).withColumn("open", F.col("rate") - F.col("whole")))
     keys = ["source", "source_size", "target", "whole"]

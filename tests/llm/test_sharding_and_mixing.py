@@ -78,3 +78,17 @@ def test_mix(spark):
         assert abs(taken[source] - targets[source]) <= 0.01 * sizes[source] + 1
     assert {tuple(r) for r in mix_sources(docs).collect()} == {tuple(r) for r in got}
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_expected_copies(spark):
+    # many sources alike, so that one run shows what documents get on average, whatever their length
+    lengths = [900, 200, 40, 40, 40]
+    rows = [(1000 * s + i, f"s{s:04}", "w " * n) for s in range(1600) for i, n in enumerate(lengths)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(8), weights=(3, 5)).collect()
+    copies = defaultdict(list)
+    for r in got:
+        copies[round(r.target / r.source_size, 6), r.size].append(r.copies)
+    assert {rate for rate, _ in copies} == {0.75, 1.25}
+    for (rate, size), given in copies.items():
+        assert sum(given) / len(given) == pytest.approx(rate, abs=0.1)
+    assert sum(r.taken for r in got) == pytest.approx(sum(len(t.split()) for _, _, t in rows), rel=0.02)
