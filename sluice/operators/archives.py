@@ -252,6 +252,45 @@ def origin_relevance(features: DataFrame) -> DataFrame:
                  F.sum("n_broken").alias("n_broken")))
 
 
+def first_owners(features: DataFrame) -> DataFrame:
+    """Each different feature once, for the smallest gid_prefix that has it and its smallest gid there.
+
+    ``features`` has gid_prefix, gid, attributes and wkb. Adds feature_key.
+    """
+    order = F.struct("gid_prefix", "gid")
+    owned = features.withColumn("feature_key", feature_key()).groupBy("feature_key").agg(
+        F.min_by(F.struct("gid_prefix", "gid", "attributes", "wkb"), order).alias("f"))
+    return owned.select("f.*", "feature_key")
+
+
+ZIP_END = b"PK\x05\x06"  # marks the directory that every zip file ends with
+
+
+def archive_novelty(members: DataFrame, archives: DataFrame, store: DataFrame) -> DataFrame:
+    """Per sound archive: its different contents, and those that no store file is or holds.
+
+    ``members`` are the rows of :func:`expand_archives`, ``archives`` has fpath,
+    fname and sha256 of the archives themselves, ``store`` has path and content
+    of the store files. Only contents count, not names or compression. status is
+    stored if the store has the archive itself, repacked if it has all that is
+    in it, else new. Archives without members or with damage are left out.
+    """
+    files = store.select(F.sha2("content", 256).alias("sha256")).distinct()
+    zips = store.filter(F.contains("content", F.lit(ZIP_END))).select(F.lit("").alias("fpath"), F.col("path").alias("fname"), "content")
+    inside = expand_archives(zips).filter("status = 'ok'").select(F.col("member_sha256").alias("sha256"))
+    known = files.union(inside).distinct().select(F.col("sha256").alias("member_sha256"), F.lit(True).alias("known"))
+
+    contents = members.select("fpath", "fname", "status", "member_sha256", "member_size").distinct()
+    is_new = F.col("known").isNull()
+    counts = contents.join(known, "member_sha256", "left").groupBy("fpath", "fname").agg(
+        F.count("*").alias("n_members"), F.count_if(is_new).alias("n_new"),
+        F.sum(F.when(is_new, F.col("member_size")).otherwise(0)).alias("new_bytes"), F.bool_and(F.col("status") == "ok").alias("sound"))
+    stored = archives.select("fpath", "fname", "sha256").join(files.withColumn("stored", F.lit(True)), "sha256", "left").drop("sha256")
+    status = F.when(F.col("stored"), "stored").when(F.col("n_new") == 0, "repacked").otherwise("new")
+    return counts.filter("sound").join(stored, ["fpath", "fname"]).select(
+        "fpath", "fname", "n_members", "n_new", "new_bytes", status.alias("status"))
+
+
 def extract_members(content: bytes, area_uri: str) -> int:
     """Write every file member under ``area_uri``, keeping inner paths; return the count.
 

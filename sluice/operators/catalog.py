@@ -188,16 +188,6 @@ def store_dedup_savings(validated_fresh: DataFrame, origins: DataFrame) -> DataF
                     "n_known"))
 
 
-def manifest_texts(files: DataFrame) -> DataFrame:
-    """Per directory: ``{hash} *{name}\\n`` lines sorted by name, and their count."""
-    rows = files.filter(~F.col("isdir")).select(
-        "fpath", "fname", F.concat(F.col("sha256"), F.lit(" *"), F.col("fname"), F.lit("\n")).alias("line"))
-    return (rows.groupBy("fpath")
-            .agg(F.sort_array(F.collect_list(F.struct("fname", "line"))).alias("_l"),
-                 F.count(F.lit(1)).alias("n_files"))
-            .select("fpath", F.array_join(F.col("_l.line"), "").alias("manifest_text"), "n_files"))
-
-
 def stale_open_origins(origins: DataFrame, listing: DataFrame) -> DataFrame:
     """Open origins whose uploaded file is gone or now holds other bytes.
 

@@ -13,6 +13,7 @@ from sluice.plans.context import IntakeContext
 from sluice.session import run_folder
 from sluice.sources import listing as lst
 from sluice.sources import store
+from sluice.sources.catalog_table import ClosedOrigins, ParcelLayer
 from sluice.sources.tables import Tables
 
 LOTES = "lotes"
@@ -123,6 +124,36 @@ def origin_relevance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eligible.select("origin_id").join(arc.origin_relevance(features), "origin_id", "left").select("origin_id", *counts)
 
 
+def ingest_staged_parcels(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Move the staged land parcels into the permanent layer and close their origins; returns the layer.
+
+    ``work_dir`` keeps the layer (``parcels``) and the closed origins
+    (``closed-origins``) from run to run; without one, both start empty in a new
+    folder. A feature that the layer has already, of whatever origin, isn't added
+    again. Origins are closed once their features are written, so after a stop
+    the next run adds what is missing and closes them. Origins without staged
+    features stay open.
+    """
+    t, run = Tables(spark, tables_dir), run_folder(spark, "parcels")
+    work = work_dir or run
+    layer, closed = ParcelLayer(spark, f"{work}/parcels"), ClosedOrigins(spark, f"{work}/closed-origins")
+    origins = closed.applied_to(t.origins)
+    decoded = decode_origins(origin_archives(t.upload_tree, eligible_origins(origins)))
+    staged = store.materialize(staged_features(decoded), f"{run}/staged")
+    new = arc.first_owners(staged).withColumnRenamed("gid_prefix", "origin_id").join(layer.read().select("feature_key"), "feature_key", "left_anti")
+    owner = origins.select(F.col("id").alias("origin_id"), "jurisd_osm_id")
+    layer.append(new.join(owner, "origin_id").withColumn("srid", F.lit(cat.DEFAULT_SRID)))
+    closed.append(staged.select(F.col("gid_prefix").alias("origin_id")).distinct())
+    return layer.read().drop("feature_key")
+
+
+def archive_novelty_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which uploaded archives bring content that the store lacks, and which only repack what it holds."""
+    ctx = IntakeContext(spark, tables_dir)
+    archives = ctx.inventory_digests.filter(~F.col("isdir")).select("fpath", "fname", "sha256")
+    return arc.archive_novelty(arc.expand_archives(inventoried_zips(ctx)), archives, ctx.tables.store_listing)
+
+
 def staging_load(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                  view_name: str = UNION_VIEW) -> DataFrame:
     """Stage every open, valid land-parcel origin and report each one's outcome.

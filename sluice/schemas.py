@@ -82,6 +82,15 @@ FEATURES = T.StructType([
     T.StructField("wkb", BIN), T.StructField("srid", I),
 ])
 
+# The permanent parcel layer; ``feature_key`` tells whether it holds a feature already.
+PARCELS = T.StructType([
+    T.StructField("origin_id", L), T.StructField("gid", I), T.StructField("jurisd_osm_id", L),
+    T.StructField("attributes", T.MapType(S, S)), T.StructField("wkb", BIN), T.StructField("srid", I),
+    T.StructField("feature_key", S),
+])
+
+CLOSED_ORIGINS = _struct(("origin_id", L))
+
 # One row per archive member, or one error row per unreadable archive/member.
 ARCHIVE_MEMBERS = _struct(("fpath", S), ("fname", S), ("member_path", S), ("member_name", S),
                           ("member_size", L), ("member_sha256", S), ("status", S))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import schemas
@@ -52,3 +53,23 @@ class JurisdictionTable(AppendOnlyTable):
 
     def __init__(self, spark: SparkSession, base_paths: list[str], append_dir: str):
         super().__init__(spark, schemas.JURISDICTIONS, base_paths, append_dir)
+
+
+class ParcelLayer(AppendOnlyTable):
+    """The permanent parcel layer."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, schemas.PARCELS, [], folder)
+
+
+class ClosedOrigins(AppendOnlyTable):
+    """Ids of origins whose features are in the parcel layer; the catalog itself is never rewritten."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, schemas.CLOSED_ORIGINS, [], folder)
+
+    def applied_to(self, origins: DataFrame) -> DataFrame:
+        """The catalog with these origins closed."""
+        closed = self.read().distinct().withColumn("_closed", F.lit(True))
+        rows = origins.join(closed, origins["id"] == closed["origin_id"], "left").drop("origin_id")
+        return rows.withColumn("is_open", F.col("is_open") & F.col("_closed").isNull()).drop("_closed")

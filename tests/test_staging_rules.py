@@ -5,25 +5,30 @@ import os
 import struct
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice import schemas
 from sluice.functions import shapefile
 from sluice.operators import archives
 from sluice.plans import staging
+from sluice.sources.catalog_table import ClosedOrigins
 from tests.shapefiles import dbf_bytes, shp_bytes, zip_bytes
 
 T0 = dt.datetime(2024, 1, 1)
 SQUARE = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0), (0.0, 0.0)]
 
 
-def _tables(spark, folder):
+def _tables(spark, folder, later=False):
     layer = zip_bytes({"q.shp": shp_bytes([[SQUARE], [SQUARE]]), "q.dbf": dbf_bytes([("ID", 3)], [["1"], ["1"]])})
     other = zip_bytes({"x.shp": shp_bytes([[SQUARE]]), "x.dbf": dbf_bytes([("ID", 3)], [["9"]])})
     base = "/home/ana/_eclusa/BR-SP/_pk1/lotes"
     upload = [(base, "q.zip", False, len(layer), T0, T0, layer),
               (base, "bad.zip", False, 3, T0, T0, b"PK\x03"),
               (base, "r.zip", False, len(other), T0, T0, other)]
+    if later:
+        both = zip_bytes({"s.shp": shp_bytes([[SQUARE], [SQUARE]]), "s.dbf": dbf_bytes([("ID", 3)], [["1"], ["2"]])})
+        upload.append((base, "s.zip", False, len(both), T0, T0, both))
     spark.createDataFrame(upload, schemas.UPLOAD_TREE).write.parquet(f"{folder}/upload_tree.parquet")
 
     def origin(i, fname, ctype="lotes", is_open=True):
@@ -31,6 +36,7 @@ def _tables(spark, folder):
         return (i, 1, 1, "0" * 64, fname, ctype, True, is_open, meta, ("ingest1",), None)
     rows = [origin(1, "q.zip"), origin(2, "bad.zip"), origin(3, "r.zip"), origin(4, "gone.zip"),
             origin(5, "q.zip", "std"), origin(6, "q.zip", is_open=False), origin(7, "q.zip")]
+    rows += [origin(8, "s.zip")] if later else []
     spark.createDataFrame(rows, schemas.ORIGINS).write.parquet(f"{folder}/origins.parquet")
 
 
@@ -53,6 +59,45 @@ def test_staging_outcomes_and_union(spark):
     assert again.filter(F.col("gid_prefix") == 1).first().attributes == {"ID": "1"}
 
 
+def test_ingest_adds_each_parcel_once_and_closes_its_origins(spark, tmp_path, monkeypatch):
+    tables, work = tmp_path / "tables", str(tmp_path / "work")
+    _tables(spark, tables)
+
+    def run():
+        return sorted((r.origin_id, r.gid, r.jurisd_osm_id, r.srid, tuple(r.attributes.items())) for r in staging.ingest_staged_parcels(spark, str(tables), work).collect())
+
+    def open_ids(folder=tables):
+        origins = ClosedOrigins(spark, f"{work}/closed-origins").applied_to(spark.read.parquet(f"{folder}/origins.parquet"))
+        return {r.id for r in origins.filter("is_open").collect()}
+
+    def stopped(self, rows, batch_id=None):
+        raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):  # the parcels are written, their origins still open
+        m.setattr(ClosedOrigins, "append", stopped)
+        run()
+    assert open_ids() == {1, 2, 3, 4, 5, 7}
+    first = run()
+    assert first == [(1, 1, 1, 31983, (("ID", "1"),))] and open_ids() == {2, 3, 4, 5}
+    assert run() == first and open_ids() == {2, 3, 4, 5}
+    # an origin that comes later, with the known parcel and a new one
+    tables = tmp_path / "later"
+    _tables(spark, tables, later=True)
+    assert run() == [*first, (8, 2, 1, 31983, (("ID", "2"),))] and open_ids(tables) == {2, 3, 4, 5}
+
+
+def test_novelty_of_archives_depends_on_contents_alone(spark):
+    """Invented files: the store holds one archive, one loose file and one damaged zip."""
+    packed, damaged = zip_bytes({"a.txt": b"one", "b.txt": b"two"}), zip_bytes({"c.txt": b"unseen" * 50})[40:]
+    uploads = {"same": packed, "again": zip_bytes({"x/2": b"two", "1": b"one", "copy": b"one"}), "loose": zip_bytes({"l": b"three"}),
+               "more": zip_bytes({"a": b"one", "n": b"four!", "m": b"four!", "": b""}), "empty": zip_bytes({}), "bad": b"PK"}
+    stored = spark.createDataFrame([("/s/1", packed), ("/s/2", b"three"), ("/s/3", damaged), ("/s/4", b"")], "path string, content binary")
+    rows = spark.createDataFrame([("/f", name, data) for name, data in uploads.items()], "fpath string, fname string, content binary")
+    digests = rows.select("fpath", "fname", F.sha2("content", 256).alias("sha256"))
+    got = {r.fname: tuple(r)[2:] for r in archives.archive_novelty(archives.expand_archives(rows), digests, stored).collect()}
+    assert got == {"same": (2, 0, 0, "stored"), "again": (2, 0, 0, "repacked"), "loose": (1, 0, 0, "repacked"), "more": (3, 1, 5, "new")}
+
+
 def test_relevance_counts_each_feature_for_its_first_origin(spark):
     folder = tempfile.mkdtemp(prefix="staging-tables-")
     _tables(spark, folder)
