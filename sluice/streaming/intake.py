@@ -22,26 +22,29 @@ from sluice import schemas
 from sluice.operators import catalog as cat
 from sluice.plans.catalog import run_intake
 from sluice.session import run_folder
+from sluice.sources import store
 from sluice.sources.catalog_table import AppendOnlyTable, OriginCatalog
 from sluice.sources.listing import scan_rows
 from sluice.sources.snapshot import ListingSnapshot, home_of
+from sluice.streaming.source import read_listing_stream
 
 
 def start_intake_stream(spark: SparkSession, tables_dir: str, source_glob: str, work_dir: str,
-                        checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int = 1,
+                        checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None,
                         staging_db: str = cat.DEFAULT_STAGING_DB):
     snapshot = ListingSnapshot(spark, f"{work_dir}/listing")
     catalog = OriginCatalog(spark, [f"{tables_dir.rstrip('/')}/origins.parquet"], f"{work_dir}/catalog-appends")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = scan_rows(batch)
+        run_id = f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        # written once: each use of the batch itself would read all its bytes again
+        rows = store.materialize(scan_rows(batch), f"{work_dir}/runs/{run_id}/scanned")
         snapshot.merge(rows, f"{batch_id:010d}")
-        listing = snapshot.read(rows.select(home_of().alias("home")))
-        run_intake(spark, tables_dir, work_dir, catalog, staging_db, run_id=f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}",
+        listing = store.materialize(snapshot.read(rows.select(home_of().alias("home"))), f"{work_dir}/runs/{run_id}/listing")
+        run_intake(spark, tables_dir, work_dir, catalog, staging_db, run_id=run_id,
                    upload=spark.read.schema(schemas.UPLOAD_TREE).parquet(source_glob), listing=listing)
 
-    stream = (spark.readStream.schema(schemas.UPLOAD_TREE)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob)
+    stream = (read_listing_stream(spark, source_glob, max_files_per_trigger)
               .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sluice.streaming import activity
+from sluice.plans import catalog
+from sluice.streaming import activity, intake
 from sluice.streaming.activity_sql import UPLOAD_ACTIVITY_STREAM_SQL
 from tests.oracle import assert_same_rows
 
@@ -14,6 +15,23 @@ def test_stream_equals_batch(spark, odd):
     assert_same_rows(activity.upload_activity_stream(spark, odd), odd, UPLOAD_ACTIVITY_STREAM_SQL)
 
 
+def in_five_files(spark, tables):
+    """A folder with the same tables, the listing in five files."""
+    folder = tempfile.mkdtemp(prefix="listing-parts-")
+    for table in os.listdir(tables):
+        if table != "upload_tree.parquet":
+            os.symlink(os.path.join(tables, table), os.path.join(folder, table))
+    spark.read.parquet(f"{tables}/upload_tree.parquet").repartition(5).write.parquet(f"{folder}/upload_tree.parquet")
+    return folder
+
+
+def test_waiting_files_are_taken_in_as_one_batch(spark, odd):
+    folder = in_five_files(spark, odd)
+    registered = intake.intake_stream(spark, folder, f"{folder}/work").collect()
+    assert sorted(r.fhash for r in registered) == sorted(r.fhash for r in catalog.intake_run(spark, odd).collect())
+    assert len(os.listdir(f"{folder}/work/runs")) == 1
+
+
 def test_late_rows_and_restart(spark, odd):
     source = tempfile.mkdtemp(prefix="activity-src-")
     work = tempfile.mkdtemp(prefix="activity-work-")
@@ -28,17 +46,15 @@ def test_late_rows_and_restart(spark, odd):
 
 
 def test_intake_stream_registers_what_batch_intake_does(spark, odd):
-    from sluice.plans import catalog
-    from sluice.streaming import intake as streaming_intake
     source = tempfile.mkdtemp(prefix="intake-src-")
     work = tempfile.mkdtemp(prefix="intake-work-")
     rows = spark.read.parquet(f"{odd}/upload_tree.parquet")
     cut = rows.agg(F.percentile_approx("listed_at", 0.5)).first()[0]
     rows.filter(F.col("listed_at") < cut).write.parquet(os.path.join(source, "a"))
     rows.filter(F.col("listed_at") >= cut).write.parquet(os.path.join(source, "b"))
-    query = streaming_intake.start_intake_stream(spark, odd, f"{source}/*/*.parquet", work, f"{work}/ckpt")
+    query = intake.start_intake_stream(spark, odd, f"{source}/*/*.parquet", work, f"{work}/ckpt", max_files_per_trigger=1)
     query.awaitTermination()
-    streamed = streaming_intake.registered_by_stream(spark, work).collect()
+    streamed = intake.registered_by_stream(spark, work).collect()
     batch = catalog.intake_run(spark, odd).collect()
     streamed_hashes = {r.fhash for r in streamed}
     # a file seen before a later scan changed its bytes stays registered with its earlier digest
@@ -47,6 +63,6 @@ def test_intake_stream_registers_what_batch_intake_does(spark, odd):
     assert streamed_hashes <= listed
     assert len(streamed_hashes) == len(streamed)
     assert len({r.id for r in streamed}) == len(streamed)
-    again = streaming_intake.start_intake_stream(spark, odd, f"{source}/*/*.parquet", work, f"{work}/ckpt")
+    again = intake.start_intake_stream(spark, odd, f"{source}/*/*.parquet", work, f"{work}/ckpt")
     again.awaitTermination()
-    assert streaming_intake.registered_by_stream(spark, work).count() == len(streamed)
+    assert intake.registered_by_stream(spark, work).count() == len(streamed)
