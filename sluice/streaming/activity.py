@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sluice import schemas
 from sluice.functions.columns import path_component, path_join
+from sluice.streaming.source import read_listing_stream
 
 STATE_SCHEMA = "first_micros long, size long, folder string"
 DELTA_SCHEMA = "folder string, day_micros long, d_files long, d_bytes long"
@@ -88,12 +88,11 @@ def write_batch_once(batch: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def start_activity_stream(spark: SparkSession, source_glob: str, out_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int = 1, available_now: bool = True):
+                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream; deltas land in ``{out_dir}/batch=N/attempt=...``."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    stream = (spark.readStream.schema(schemas.UPLOAD_TREE)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob))
+    stream = read_listing_stream(spark, source_glob, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, out_dir, batch_id)

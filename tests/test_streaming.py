@@ -25,6 +25,12 @@ def in_five_files(spark, tables):
     return folder
 
 
+def test_waiting_files_are_counted_in_one_batch(spark, odd):
+    folder = in_five_files(spark, odd)
+    assert_same_rows(activity.upload_activity_stream(spark, folder, f"{folder}/work"), odd, UPLOAD_ACTIVITY_STREAM_SQL)
+    assert len(activity.committed_attempts(f"{folder}/work/deltas")) == 1
+
+
 def test_waiting_files_are_taken_in_as_one_batch(spark, odd):
     folder = in_five_files(spark, odd)
     registered = intake.intake_stream(spark, folder, f"{folder}/work").collect()
