@@ -38,6 +38,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 65_536  # elements hashed at a time, so that they stay in the processor's cache
 PIECE = 250_000  # bytes of text whose sets are built at a time, for the same reason
 TILE = 512  # members of one side of a tile
+MARKS = 1 << 25  # bits that mark ids before a join
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -212,6 +213,21 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names=["key", "id", "previous", "first", "cut"])
 
 
+def _rows_of(items: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``items`` whose id is in ``wanted``.
+
+    Most other rows drop out before the join shuffles the texts: each wanted
+    id sets one of ``MARKS`` bits, in a table that stays small enough to be
+    broadcast, whatever the number of ids.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    word, bit = F.shiftright(mark, 6), (mark % 64).cast("int")
+    marks = wanted.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits")).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    marked = items.withColumn("_word", word).withColumn("_bit", bit)
+    found = marked.join(F.broadcast(marks), (F.col("_word") == F.col("word")) & (F.getbit("bits", F.col("_bit")) == 1), "left_semi")
+    return found.drop("_word", "_bit").join(wanted, "id", "left_semi")
+
+
 def _sketched_texts(items: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
     """(id, text, sketch) of the wanted ids, once per id; the sketch holds the hash minima.
 
@@ -224,7 +240,7 @@ def _sketched_texts(items: DataFrame, wanted: DataFrame, how: Similarity) -> Dat
             rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * minima.shape[1]), len(minima), [None, pa.py_buffer(minima)])
             yield batch.append_column("sketch", rows.cast(pa.binary()))
 
-    texts = items.select(F.col("id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    texts = _rows_of(items.select(F.col("id").cast("long").alias("id"), "text"), wanted).dropDuplicates(["id"])
     return texts.mapInArrow(sketch, "id long, text string, sketch binary")
 
 

@@ -63,6 +63,14 @@ def test_empty_table_and_null_ids(spark):
     assert near_duplicate_documents(docs.limit(0)).count() == 0
 
 
+def test_marks_only_thin_out_rows(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "MARKS", 128)  # so few that many ids share a bit
+    items = spark.createDataFrame([(i % 900 - 450, str(i)) for i in range(1000)] + [(None, "no id")], "id long, text string")
+    wanted = spark.createDataFrame([(i,) for i in range(-450, 450, 30)], "id long")
+    rows = similar_sets._rows_of(items, wanted)
+    assert sorted(map(tuple, rows.collect())) == sorted((i % 900 - 450, str(i)) for i in range(1000) if i % 900 % 30 == 0)
+
+
 def test_components(spark):
     rng = random.Random(3)
     links = ([(i, i + 1) for i in range(100, 140)] + [(500, i) for i in range(501, 540)] + [(7, 7), (9, 8), (8, 9)]
