@@ -46,12 +46,13 @@ def without_near_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     removed = (found.join(firsts, ["component", "alone"]).filter("place != first").groupBy("place.doc_id", "place.version")
                .agg(F.collect_set("place.line_no").alias("removed")))
 
-    all_lines = _lines(F.col("row.text"))
+    all_lines = F.col("_lines")  # a column of its own, so that a text is split once and not again for each line
     numbers = F.sequence(F.lit(0), F.size(all_lines) - 1)
     n_removed = F.coalesce(F.size("removed"), F.lit(0))
     kept = F.array_join(F.transform(F.array_except(numbers, "removed"), lambda i: F.get(all_lines, i)), "\n")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"))
     joined = rows.join(removed, rows._id.eqNullSafe(removed.doc_id) & (rows._version == removed.version), "left")
+    joined = joined.withColumn("_lines", _lines(F.col("row.text")))
     others = [F.col(f"row.`{c}`") if c != "text" else F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept).alias("text")
               for c in docs.columns if c not in ("n_lines", "n_removed")]
     return joined.select(*others, F.size(all_lines).alias("n_lines"), F.greatest(n_removed, F.lit(0)).alias("n_removed"))

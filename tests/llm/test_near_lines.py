@@ -1,4 +1,6 @@
+import hashlib
 import random
+import time
 
 from sluice.llm.near_lines import without_near_lines
 from tests.llm.test_near_documents import brute_components
@@ -37,3 +39,11 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((str(r.doc_id), r.text) for r in without_near_lines(docs).collect())
     assert got == [("1", "one line here\nmore")] * 2 + [("2", ""), ("None", "no id at all")]
     assert without_near_lines(docs.limit(0)).count() == 0
+
+
+def test_time_follows_the_lines_of_a_long_document(spark):
+    lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(100_000)]  # made-up lines, none like another
+    docs = spark.createDataFrame([(1, "\n".join(lines + lines[:1]))], "doc_id long, text string")
+    start = time.monotonic()
+    assert [(r.text, r.n_removed) for r in without_near_lines(docs).collect()] == [("\n".join(lines), 1)]
+    assert time.monotonic() - start < 100  # splitting the text again for each line takes several minutes
