@@ -3,13 +3,15 @@
 Every set gets many universal hash minima. Groups of ``rows`` minima form band
 keys; two sets of similarity s share one band with probability s ** rows.
 
-1. The (band key, id) rows are range-partitioned and sorted, so a bucket with a
-   large share of all rows spreads over many tasks. Each row becomes a
-   candidate with the row before it and with the first of its bucket: a number
-   of pairs that grows with the rows, not with their square.
-2. Candidates whose hash minima agree are confirmed on the full sets, and links
+1. Band keys travel in bundles of many, and those that only one set has drop
+   out: nearly all of them.
+2. The (band key, id) rows that are left are range-partitioned and sorted, so a
+   bucket with a large share of all rows spreads over many tasks. Each row
+   becomes a candidate with the row before it and with the first of its bucket:
+   a number of pairs that grows with the rows, not with their square.
+3. Candidates whose hash minima agree are confirmed on the full sets, and links
    give components.
-3. Buckets whose members still lie in several components are the ones where a
+4. Buckets whose members still lie in several components are the ones where a
    link could be missing. Their members outside the main component meet all
    the others in tiles of bounded size, which pass on confirmed links alone.
 
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +42,8 @@ CHUNK = 65_536  # elements hashed at a time, so that they stay in the processor'
 PIECE = 250_000  # bytes of text whose sets are built at a time, for the same reason
 TILE = 512  # members of one side of a tile
 MARKS = 1 << 25  # bits that mark ids before a join
+BUNDLES = 2048  # ranges of band keys that are looked through one at a time
+HELD = 1 << 20  # band keys that a task sorts into bundles at a time
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,14 +92,20 @@ def word_shingles(width: int) -> Callable:
     return shingles
 
 
+@cache
+def _character_hashes() -> np.ndarray:
+    return mix(np.arange(1, 0x110001, dtype=np.uint64))
+
+
 def character_shingles(width: int) -> Callable:
     """Runs of ``width`` characters; shorter texts are one run."""
 
     def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
         lengths = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-        points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
-        return _runs(np.concatenate([[0], np.cumsum(lengths)]), mix(points.astype(np.uint64) + np.uint64(1)), width)
+        joined = "".join(texts.to_pylist())
+        points = np.frombuffer(joined.encode(), np.uint8) if joined.isascii() else np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        return _runs(np.concatenate([[0], np.cumsum(lengths)]), _character_hashes()[points], width)
 
     return shingles
 
@@ -134,7 +145,7 @@ class Similarity:
         return n * (p - 5.5 * (p * (1 - p) / n) ** 0.5)
 
     def minima(self, offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Hash minima of non-empty sets, one row per set."""
+        """Hash minima of non-empty sets, one row per set. Repeated values change nothing."""
         rng = np.random.default_rng(self.seed)
         n = self.rows * self.bands
         factors = rng.integers(0, 2**32, n, np.uint32) | np.uint32(1)
@@ -162,11 +173,12 @@ class Similarity:
         return keys.view(np.int64)
 
 
-def set_signatures(items: DataFrame, how: Similarity, once: bool = False) -> DataFrame:
-    """(id, n_elements, near, keys) per row of ``items`` (id, text); an empty set has no keys.
+def _signer(how: Similarity, once: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches (id, text) into (id, n_elements, near, keys); an empty set has no keys.
 
     ``near`` sorts similar sets close to each other within a bucket. With
-    ``once``, rows of one id that arrive together are signed once.
+    ``once``, rows of one id that arrive together are signed once, and
+    ``n_elements`` counts repeated shingles too, which saves sorting them.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +186,7 @@ def set_signatures(items: DataFrame, how: Similarity, once: bool = False) -> Dat
             if once:
                 whole = whole.take(pa.array(np.sort(np.unique(whole.column("id").to_numpy(), return_index=True)[1])))
             for batch in text_batches(whole, PIECE):
-                offsets, values = how.sets(batch.column("text"))
+                offsets, values = (how.shingles if once else how.sets)(batch.column("text"))
                 sizes = np.diff(offsets)
                 full = sizes > 0
                 minima = how.minima(np.append(offsets[:-1][full], offsets[-1]), values)
@@ -185,8 +197,65 @@ def set_signatures(items: DataFrame, how: Similarity, once: bool = False) -> Dat
                 yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int32()), pa.array(near), keys],
                                                  names=["id", "n_elements", "near", "keys"])
 
-    return items.select(F.col("id").cast("long").alias("id"), "text").mapInArrow(
-        sign, "id long, n_elements int, near int, keys array<long>")
+    return sign
+
+
+def _several(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each key in sorted ``keys``: where it starts, how often it comes, and whether more than one id has it."""
+    same = np.append(False, keys[1:] == keys[:-1])
+    starts = np.flatnonzero(~same)
+    other = same & np.append(False, ids[1:] != ids[:-1])
+    return starts, np.diff(np.append(starts, len(keys))), np.logical_or.reduceat(other, starts)
+
+
+def _bundles(signed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Band keys of signed sets, many to a row: (bundle, key, id, near, met), all but the first as lists.
+
+    Ids that meet under a key here already go to a bundle of their own, from
+    ``BUNDLES / 2`` on. One of them, marked ``met``, stands for them all where
+    the key meets those of other tasks, so a common key does not fill its bundle.
+    """
+
+    def pack(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, ids, near = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys)
+        keys, ids, near = keys[order], ids[order], near[order]
+        starts, counts, several = _several(keys, ids)
+        met = np.repeat(several, counts)
+        stays = ~met
+        stays[starts] = True
+        rows = np.concatenate([np.flatnonzero(stays), np.flatnonzero(met)])
+        bundle = keys[stays] >> (64 - BUNDLES.bit_length() + 1)
+        firsts = np.flatnonzero(np.append(True, bundle[1:] != bundle[:-1]))
+        ends = pa.array(np.concatenate([firsts, [len(bundle), len(rows)]]), pa.int32())
+        names = np.append(bundle[firsts], BUNDLES // 2 + keys[0] % BUNDLES)
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x[rows])) for x in (keys, ids, near, met)]
+        return pa.RecordBatch.from_arrays([pa.array(names), *lists], names=["bundle", "key", "id", "near", "met"])
+
+    parts, n = [], 0
+    for batch in signed:
+        counts = np.diff(batch.column("keys").offsets.to_numpy())
+        ids, near = (np.repeat(batch.column(c).to_numpy(), counts) for c in ("id", "near"))
+        if len(ids):
+            parts.append((batch.column("keys").flatten().to_numpy(), ids, near))
+            n += len(ids)
+        if n >= HELD:
+            yield pack(parts)
+            parts, n = [], 0
+    if parts:
+        yield pack(parts)
+
+
+def _shared_keys(bundle: pa.Table) -> pa.Table:
+    """Rows (key, id, near) of the keys in a bundle that more than one id has."""
+    columns = [pc.list_flatten(bundle.column(c)).to_numpy() for c in ("key", "id", "near", "met")]
+    if len(columns[0]) and bundle.column("bundle")[0].as_py() < BUNDLES // 2:
+        order = np.argsort(columns[0])
+        keys, ids, _, met = columns = [c[order] for c in columns]
+        starts, counts, several = _several(keys, ids)
+        keep = np.repeat(several | np.logical_or.reduceat(met, starts), counts) & ~met
+        columns = [c[keep] for c in columns]
+    return pa.table(columns[:3], names=["key", "id", "near"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +305,7 @@ def _sketched_texts(items: DataFrame, wanted: DataFrame, how: Similarity) -> Dat
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_batches(whole, PIECE)):
-            minima = np.ascontiguousarray(how.minima(*how.sets(batch.column("text"))))
+            minima = np.ascontiguousarray(how.minima(*how.shingles(batch.column("text"))))
             rows = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * minima.shape[1]), len(minima), [None, pa.py_buffer(minima)])
             yield batch.append_column("sketch", rows.cast(pa.binary()))
 
@@ -383,13 +452,21 @@ def similar_components(items: DataFrame, how: Similarity, components: Callable[[
     spark = items.sparkSession
     ship_package(spark)
     scratch = Scratch(spark, "similar-sets")
-    signed = scratch.save("signed", set_signatures(items, how, once))
+    sign, texts = _signer(how, once), items.select(F.col("id").cast("long").alias("id"), "text")
+    bundled = "bundle long, key array<long>, id array<long>, near array<int>, met array<boolean>"
+    if once:
+        sizes, bundles = None, texts.filter("id is not null").mapInArrow(lambda batches: _bundles(sign(batches)), bundled)
+    else:
+        signed = scratch.save("signed", texts.mapInArrow(sign, "id long, n_elements int, near int, keys array<long>"))
+        sizes, bundles = signed.select("id", "n_elements"), signed.filter("id is not null").mapInArrow(_bundles, bundled)
+    shared = scratch.save("shared", bundles.groupBy("bundle").applyInArrow(_shared_keys, "key long, id long, near int"))
+    if not once:
+        sizes = scratch.save("sizes", sizes)
+        scratch.drop("signed")
     order = ["key", "near", "id"]
-    buckets = scratch.save("buckets", signed.filter("id is not null").select("id", "near", F.explode("keys").alias("key"))
-                           .repartitionByRange(*order).sortWithinPartitions(*order).select("key", "id")
+    buckets = scratch.save("buckets", shared.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "id")
                            .mapInArrow(_neighbours, "key long, id long, previous long, first long, cut boolean"))
-    sizes = None if once else scratch.save("sizes", signed.select("id", "n_elements"))
-    scratch.drop("signed")
+    scratch.drop("shared")
     pairs = scratch.save("pairs", buckets.select("id", F.explode(F.array("previous", "first")).alias("other")).filter("id != other")
                          .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     # whatever may be compared later too: the ids of pairs, and those whose bucket may go on in another batch

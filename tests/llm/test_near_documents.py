@@ -1,6 +1,9 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from sluice.llm import similar_sets
 from sluice.llm.components import star_components, union_find
 from sluice.llm.near_documents import near_duplicate_documents
@@ -94,3 +97,22 @@ def test_later_links_join_whole_components(spark):
         assert len({r.id for r in joined}) == len(joined)
         assert all(want[r.id] == r.component for r in joined)
         assert {i for link in first + later if link[0] != link[1] for i in link} <= {r.id for r in joined}
+
+
+def test_only_keys_of_several_ids_are_left_for_sorting(monkeypatch):
+    monkeypatch.setattr(similar_sets, "HELD", 300)  # so few that each key meets others in several rounds
+    rng = random.Random(3)
+    rows = [(i % 900, [7, rng.randrange(-2**63, 2**63), rng.randrange(400) * 2**53 - 2**62]) for i in range(1000)]  # invented keys; all ids have 7
+    rows = [(i, keys if n < 900 else rows[i][1]) for n, (i, keys) in enumerate(rows)]  # the last hundred repeat the first
+    signed = [pa.RecordBatch.from_pylist([{"id": i, "near": i, "keys": keys} for i, keys in rows[n:n + 50]],
+                                         pa.schema({"id": pa.int64(), "near": pa.int32(), "keys": pa.list_(pa.int64())})) for n in range(0, 1000, 50)]
+    bundles = pa.Table.from_batches(similar_sets._bundles(iter(signed)))
+    found = [row for b in set(bundles["bundle"].to_pylist())
+             for row in similar_sets._shared_keys(bundles.filter(pc.equal(bundles["bundle"], b))).to_pylist()]
+    ids = {}
+    for i, keys in rows:
+        for key in keys:
+            ids.setdefault(key, set()).add(i)
+    assert {(r["key"], r["id"], r["near"]) for r in found} == {(key, i, i) for key, several in ids.items() if len(several) > 1 for i in several}
+    shared = bundles.filter(pc.equal(bundles["bundle"], 0))["key"].to_pylist()
+    assert sum(keys.count(7) for keys in shared) == len(shared)  # a common key comes once a round
