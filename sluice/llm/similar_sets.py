@@ -7,10 +7,12 @@ keys; two sets of similarity s share one band with probability s ** rows.
    out: nearly all of them.
 2. The (band key, id) rows that are left are range-partitioned and sorted, so a
    bucket with a large share of all rows spreads over many tasks. Each row
-   becomes a candidate with the row before it and with the first of its bucket:
-   a number of pairs that grows with the rows, not with their square.
+   becomes a candidate with the row before it and with the bucket's smallest id,
+   which much the same sets have in common: a number of pairs that grows with
+   the rows, not with their square.
 3. Candidates whose hash minima agree are confirmed on the full sets, and links
-   give components.
+   give components. Each text first meets the smallest id among its candidates.
+   That connects most of a large group, and only pairs still apart come next.
 4. Buckets whose members still lie in several components are the ones where a
    link could be missing. Their members outside the main component meet all
    the others in tiles of bounded size, which pass on confirmed links alone.
@@ -259,8 +261,10 @@ def _shared_keys(bundle: pa.Table) -> pa.Table:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of buckets with several members, with the member before and the bucket's first one.
+    """Rows of buckets with several members, with the member before and the bucket's smallest id.
 
+    A row right behind the smallest id has the bucket's first member instead,
+    so that three members all meet.
     Repeated rows of one id lie next to each other and count once. The buckets
     at either end of a batch may go on elsewhere: they are marked ``cut`` and
     kept even with one member.
@@ -278,8 +282,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = np.repeat((lengths > 1) | cut, lengths)
         previous = np.concatenate([ids[:1], ids[:-1]])
         previous[starts] = ids[starts]
-        columns = [keys, ids, previous, np.repeat(ids[starts], lengths), np.repeat(cut, lengths)]
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names=["key", "id", "previous", "first", "cut"])
+        least = np.repeat(np.minimum.reduceat(ids, starts), lengths)
+        hub = np.where(least == previous, np.repeat(ids[starts], lengths), least)
+        columns = [keys, ids, previous, hub, np.repeat(cut, lengths)]
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names=["key", "id", "previous", "hub", "cut"])
 
 
 def _rows_of(items: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -318,9 +324,13 @@ def _minima(sketches: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
-    """Pairs (a, b) with the ``column`` of both ids."""
+    """Pairs (a, b) with the ``column`` of both ids.
+
+    Many pairs may share one ``a``. It comes last, when rows are large enough
+    for Spark to see and split such a group.
+    """
     left, right = (texts.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")) for end in "ab")
-    return pairs.select("a", "b").join(left, "a").join(right, "b")
+    return pairs.select("a", "b").join(right, "b").join(left, "a")
 
 
 def verify_signatures(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
@@ -362,7 +372,7 @@ def _open_families(buckets: DataFrame, components: DataFrame, scratch: Scratch)
     members = (buckets.select("key", "id", "cut").join(components, "id", "left")
                .select("key", "id", "cut", F.coalesce("component", "id").alias("component")))
     parts = members.groupBy("key", "component").agg(F.countDistinct("id").alias("n"), F.max("cut").alias("cut"))
-    # up to three uncut members have all met: each the one before it and the first one
+    # up to three uncut members have all met or hang together
     open_keys = (parts.groupBy("key").agg(
         F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("family"),
         F.max("cut").alias("cut")).filter("n > most and (n > 3 or cut)").select("key", "family"))
@@ -422,6 +432,13 @@ def _remaining_links(members: DataFrame, texts: DataFrame, how: Similarity, scra
     return sifted.join(texts, "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends do not lie in one component of ``found``."""
+    for end in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    return pairs.filter(~F.col("of_a").eqNullSafe(F.col("of_b")) | F.col("of_a").isNull()).select("a", "b")
+
+
 def _joined(found: DataFrame, links: DataFrame, components: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components ``found`` after more ``links``, worked out between whole components and not between all ids again."""
     for end in ("a", "b"):
@@ -465,19 +482,22 @@ def similar_components(items: DataFrame, how: Similarity, components: Callable[[
         scratch.drop("signed")
     order = ["key", "near", "id"]
     buckets = scratch.save("buckets", shared.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "id")
-                           .mapInArrow(_neighbours, "key long, id long, previous long, first long, cut boolean"))
+                           .mapInArrow(_neighbours, "key long, id long, previous long, hub long, cut boolean"))
     scratch.drop("shared")
-    pairs = scratch.save("pairs", buckets.select("id", F.explode(F.array("previous", "first")).alias("other")).filter("id != other")
+    pairs = scratch.save("pairs", buckets.select("id", F.explode(F.array("previous", "hub")).alias("other")).filter("id != other")
                          .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     # whatever may be compared later too: the ids of pairs, and those whose bucket may go on in another batch
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(buckets.filter("cut").select("id"))
     # a table of its own, so that its size is known before the join: texts are not shuffled to meet a few ids
     wanted = scratch.save("compared", compared.distinct())
     texts = scratch.save("texts", _sketched_texts(items, wanted, how))
-    likely = scratch.save("likely", verify_signatures(pairs, texts, how))
-    found = components(confirm(likely, texts, how))
+    # not the most similar candidate: copies would form long chains, which take many turns to connect
+    likely = scratch.save("likely", verify_signatures(pairs.groupBy("b").agg(F.min("a").alias("a")), texts, how))
+    first = components(confirm(likely, texts, how))
+    others = scratch.save("others", verify_signatures(_apart(pairs, first), texts, how))
+    found = scratch.save("found", _joined(first, confirm(others, texts, how), components))
     members = scratch.save("members", _open_families(buckets, found, scratch))
-    scratch.drop("buckets", "pairs", "likely", "open")
+    scratch.drop("buckets", "pairs", "likely", "others", "open")
     if not members.isEmpty():
         more = scratch.save("more", _remaining_links(members, texts, how, scratch))
         if not more.isEmpty():

@@ -60,6 +60,35 @@ def test_same_groups_as_all_pairs(spark, monkeypatch):
     assert len(got) == len(rows)
 
 
+def test_members_of_a_large_group_are_compared_a_few_times(spark, monkeypatch):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):  # invented copies of one text, each with three words of its own
+        copy = list(words)
+        for place in rng.sample(range(150), 3):
+            copy[place] = f"own{i}"
+        rows.append((i, " ".join(copy)))
+    compared, verify = [], similar_sets.verify_signatures
+
+    def counted(pairs, texts, how):
+        compared.append(pairs.count())
+        return verify(pairs, texts, how)
+
+    monkeypatch.setattr(similar_sets, "verify_signatures", counted)
+    got = near_duplicate_documents(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, 0) for i in range(400)}
+    assert sum(compared) < 3 * len(rows)
+
+
+def test_three_members_of_a_bucket_all_meet():
+    for ids in ([1, 2, 3], [2, 1, 3], [3, 2, 1]):
+        rows = pa.RecordBatch.from_pydict({"key": pa.array([5] * 3), "id": pa.array(ids)})
+        found = pa.Table.from_batches(similar_sets._neighbours(iter([rows]))).to_pylist()
+        met = {frozenset((r["id"], r[other])) for r in found for other in ("previous", "hub")}
+        assert {frozenset(pair) for pair in ((1, 2), (1, 3), (2, 3))} <= met
+
+
 def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, None)], "doc_id long, text string")
     assert [(r.component_id, r.kept) for r in near_duplicate_documents(docs).collect()] == [(None, True)] * 2
